@@ -1,0 +1,17 @@
+"""DuckDB SQL that states the result of a job, one file per job, used to test the Spark jobs.
+
+Each file reads the feed's tables as views named after them (pin_rows, pin_posts, ...).
+"""
+
+from __future__ import annotations
+
+from importlib import resources
+
+
+def oracle_queries() -> dict[str, str]:
+    """Job name -> SQL text for every job that has a SQL statement of its result."""
+    out = {}
+    for entry in resources.files(__name__).iterdir():
+        if entry.name.endswith(".sql"):
+            out[entry.name[:-4]] = entry.read_text(encoding="utf-8")
+    return dict(sorted(out.items()))
