@@ -214,3 +214,15 @@ def publish_source_records(spark: SparkSession, data_dir: str, target: str | Non
     target = target or run_folder(spark, "publish_source_records")
     values = publish_rows(source_rows(spark, data_dir), target)
     return values
+
+
+def custom_rule_udf(spark: SparkSession, data_dir: str, rule=None, column: str = "follower_count", return_type: str = "bigint") -> DataFrame:
+    """Apply a caller-supplied typed Python function to one column of the source rows.
+
+    By default the rule is the follower-count parser written in plain Python, so its
+    output can be checked against the native cleaner: index, the raw text and the value.
+    """
+    from feedlake.functions.rules import apply_rule, parse_follower_text
+
+    rows = source_rows(spark, data_dir).select("index", column)
+    return apply_rule(rows, column, rule or parse_follower_text, return_type, output="value")
