@@ -5,6 +5,11 @@ the rows are range-partitioned on the order key (Spark samples the key, so a hea
 key value is split by the tie-breaking columns), sorted within each range, and
 numbered locally. A tiny table of per-range counts, one row per range, gives every
 range its starting number; it is broadcast back, so the data is shuffled once.
+
+The ranged rows are checkpointed to the session's checkpoint folder before they are
+counted and numbered: range bounds come from a sample, and a sample of a shuffled input
+can differ between two evaluations, so both uses must read the same materialised rows.
+The checkpoint lives on reliable storage, so a lost executor cannot change the numbers.
 """
 
 from __future__ import annotations
@@ -12,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlake.session import ensure_checkpoint_dir
+
 _PID = "_seq_range"
 _LOCAL = "_seq_local"
 
@@ -33,6 +40,8 @@ def number_rows(
     tagged = ranged.withColumn(_PID, F.spark_partition_id()).withColumn(
         _LOCAL, F.monotonically_increasing_id() - F.shiftleft(F.col(_PID).cast("bigint"), 33)
     )
+    ensure_checkpoint_dir(df.sparkSession)
+    tagged = tagged.checkpoint(eager=True)
     counts = tagged.groupBy(_PID).agg(F.count(F.lit(1)).alias("_n"))
     # One row per range: a single-task window over at most num_ranges rows.
     starts = counts.select(

@@ -49,18 +49,9 @@ def _norm(v):
 
 
 def spark_rows(df) -> tuple[list[str], list[tuple]]:
-    """Rows of a Spark DataFrame with timestamps as UTC wall-clock times."""
-    spark = df.sparkSession
-    tz = spark.conf.get("spark.sql.session.timeZone")
+    """Rows of a Spark DataFrame; collected timestamps are local times of this Python process."""
     rows = [tuple(r) for r in df.collect()]
-    out = []
-    zone = dt.timezone.utc
-    if tz not in ("UTC", "Etc/UTC", "GMT", "Z", "+00:00"):
-        from zoneinfo import ZoneInfo
-
-        zone = ZoneInfo(tz)
-    for r in rows:
-        out.append(tuple(x.replace(tzinfo=zone) if isinstance(x, dt.datetime) and x.tzinfo is None else x for x in r))
+    out = [tuple(x.astimezone(dt.timezone.utc) if isinstance(x, dt.datetime) and x.tzinfo is None else x for x in r) for r in rows]
     return df.columns, out
 
 
