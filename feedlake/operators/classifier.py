@@ -1,20 +1,21 @@
 """Predicting a pin's category from its text with a Spark ML pipeline.
 
 Title, description and tags are tokenised into words, hashed into term-frequency
-vectors and weighted by IDF; a multinomial naive Bayes model learns per-category word
-weights in one distributed pass. Training and scoring are deterministic.
+vectors and weighted by IDF; a multinomial logistic regression (L-BFGS, gradients
+aggregated across the cluster) learns per-category word weights. Training and scoring
+are deterministic.
 """
 
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TEXT_COLUMNS = ("title", "description", "tag_list")
-FEATURES = 1 << 18
+FEATURES = 1 << 16
 
 
 def with_text(df: DataFrame) -> DataFrame:
@@ -27,8 +28,8 @@ def category_pipeline(label: str = "category") -> Pipeline:
     tokens = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{Nd}]+", toLowercase=True)
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=FEATURES)
     idf = IDF(inputCol="tf", outputCol="features")
-    nb = NaiveBayes(featuresCol="features", labelCol="label", modelType="multinomial", smoothing=1.0)
-    return Pipeline(stages=[indexer, tokens, tf, idf, nb])
+    lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=50, regParam=0.001)
+    return Pipeline(stages=[indexer, tokens, tf, idf, lr])
 
 
 def train(labelled: DataFrame, label: str = "category") -> PipelineModel:
