@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 def key_bounds(spark: SparkSession, url: str, table: str, key: str, properties: dict[str, str] | None = None) -> tuple[int, int]:
     """Smallest and largest key, computed by the database (one row comes back)."""
-    q = f"(SELECT MIN({key}) AS lo, MAX({key}) AS hi FROM {table}) bounds"
+    quoted = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(key)
+    q = f"(SELECT MIN({quoted}) AS lo, MAX({quoted}) AS hi FROM {table}) bounds"
     row = spark.read.jdbc(url, q, properties=properties or {}).first()
     return (int(row[0]) if row[0] is not None else 0, int(row[1]) if row[1] is not None else 0)
 

@@ -24,7 +24,17 @@ def subscribe_topic(spark: SparkSession, kafka_options: dict[str, str]) -> DataF
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:
-    """Each (topic, partition, offset) once. Copies of a message are identical, so any copy may be kept."""
+    """Each (topic, partition, offset) once.
+
+    Copies of a message (same topic, partition and offset) are identical in every column, so a
+    whole-row distinct is the key deduplication; it runs as a hash aggregate with map-side
+    partial aggregation, where keeping one copy per key of a BINARY value would need a sort.
+    """
+    return messages.distinct()
+
+
+def distinct_message_keys(messages: DataFrame) -> DataFrame:
+    """Each (topic, partition, offset) once, keeping an arbitrary copy (for inputs without that promise)."""
     return messages.dropDuplicates(list(MESSAGE_KEY))
 
 

@@ -64,10 +64,9 @@ def test_jdbc_range_read_round_trip(spark, sf001, out_dir):
     url = f"jdbc:derby:{out_dir}/derby;create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
     rows = spark.read.schema(SOURCE_SCHEMA).parquet(f"{sf001}/pin_rows.parquet")
-    # Derby names the columns in upper case; the round trip compares values in column order.
     narrow = rows.select("index", "category", "unique_id", "follower_count", "downloaded")
     jdbc.write_rows(narrow.withColumnRenamed("index", "pin_index"), url, "PINS", props)
-    back = jdbc.read_in_ranges(spark, url, "PINS", "PIN_INDEX", 4, props)
+    back = jdbc.read_in_ranges(spark, url, "PINS", "pin_index", 4, props)
     assert back.rdd.getNumPartitions() == 4
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, narrow.collect()))
 

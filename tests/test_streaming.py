@@ -1,6 +1,7 @@
 """Streaming jobs over many micro-batches equal their batch results, and restarts add nothing."""
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedlake.plans import posts, topic
@@ -13,14 +14,23 @@ def _bag(df):
     return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
 
 
+def _write_slices(df, slice_col, n, path):
+    tagged = df.withColumn("_slice", slice_col).cache()
+    for i in range(1, n + 1):
+        tagged.where(F.col("_slice") == i).drop("_slice").coalesce(1).write.mode("append").parquet(path)
+    tagged.unpersist()
+
+
 @pytest.fixture(scope="module")
 def split_feed(spark, tmp_path_factory, sf001):
     """The topic and the posts as folders of several files in rough arrival order."""
     root = str(tmp_path_factory.mktemp("feed"))
+    # Slices are written one after another, so files arrive in the feed's own order: offsets per
+    # partition rise with time and producer times lag by at most six hours.
     msgs = spark.read.parquet(f"{sf001}/pin_messages.parquet")
-    msgs.repartitionByRange(6, "timestamp").sortWithinPartitions("timestamp").write.parquet(f"{root}/pin_messages.parquet")
+    _write_slices(msgs, F.ntile(6).over(Window.orderBy("offset", "partition")), 6, f"{root}/pin_messages.parquet")
     p = spark.read.parquet(f"{sf001}/pin_posts.parquet")
-    p.repartitionByRange(4, "received_at").write.parquet(f"{root}/pin_posts.parquet")
+    _write_slices(p, F.ntile(4).over(Window.orderBy("received_at", "post_id")), 4, f"{root}/pin_posts.parquet")
     for t in ("pin_rows", "consumer_commits", "archive_uploads"):
         spark.read.parquet(f"{sf001}/{t}.parquet").write.parquet(f"{root}/{t}.parquet")
     return root
