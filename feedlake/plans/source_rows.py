@@ -147,18 +147,33 @@ def duplicate_source_pins(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def row_at(rows: DataFrame, n: int, key: str = "index", eager_limit: int = 100_000) -> DataFrame:
-    """The row at zero-based place ``n`` in ``key`` order, or no row past the end.
+# Positions up to this many are found with a top-k over the key column alone (each task keeps k
+# keys and one task merges them); beyond it only the key column is numbered with a range
+# shuffle, so memory never grows with the position.
+TOP_K_LIMIT = 100_000
 
-    Small ``n`` uses a distributed top-(n+1) (each task keeps n+1 rows); large ``n`` numbers
-    the rows with a range shuffle instead, so memory does not grow with ``n``.
+
+def first_keys(rows: DataFrame, key: str, count: int, name: str = "position", top_k_limit: int | None = None) -> DataFrame:
+    """The first ``count`` keys in ascending order with their zero-based place (at most ``count`` rows).
+
+    Small ``count``: each task keeps only its ``count`` smallest keys and the bounded result is
+    numbered in one task. Large ``count``: the key column alone is numbered by range partitions.
     """
+    limit = TOP_K_LIMIT if top_k_limit is None else top_k_limit
+    keys = rows.select(key)
+    if count <= limit:
+        top = keys.orderBy(key).limit(count)
+        return top.select(key, (F.row_number().over(Window.orderBy(key)) - 1).alias(name))
+    return number_rows(keys, [F.col(key)], name=name, start=0).where(F.col(name) < count)
+
+
+def row_at(rows: DataFrame, n: int, key: str = "index", top_k_limit: int = TOP_K_LIMIT) -> DataFrame:
+    """The row at zero-based place ``n`` in ``key`` order (a unique key), or no row past the end."""
     if n < 0:
         return rows.limit(0)
-    if n < eager_limit:
-        return rows.orderBy(key).offset(n).limit(1)
-    numbered = number_rows(rows, [F.col(key)], name="_place", start=0)
-    return numbered.where(F.col("_place") == n).drop("_place")
+    wanted = first_keys(rows, key, n + 1, top_k_limit=top_k_limit).where(F.col("position") == n).select(key)
+    # One key at most: the broadcast side is bounded by construction.
+    return rows.join(F.broadcast(wanted), key, "left_semi")
 
 
 def row_at_offset(spark: SparkSession, data_dir: str, n: int = 37) -> DataFrame:
@@ -178,9 +193,10 @@ def posting_draws(rows: DataFrame, seed: int = 100, draws: int = 10_000, positio
     d = spark.range(draws).select(F.col("id").alias("draw"))
     hex8 = F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col("draw").cast("string"))), 1, 8)
     d = d.withColumn("position", F.pmod(F.conv(hex8, 16, 10).cast("bigint"), F.lit(positions)))
-    # Only rows at places that some draw can reach take part in the numbering join.
-    numbered = number_rows(rows, [F.col("index")], name="position", start=0).where(F.col("position") < positions)
-    return d.join(numbered, "position").select("draw", "position", *S.SOURCE_COLUMNS)
+    # Only the first `positions` rows can be hit: number their keys, then fetch the hit rows by key.
+    places = first_keys(rows, "index", positions)
+    hits = d.join(places, "position")
+    return hits.join(rows, "index").select("draw", "position", *S.SOURCE_COLUMNS)
 
 
 def emulate_posting_draws(spark: SparkSession, data_dir: str, seed: int = 100, draws: int = 10_000, positions: int = 11_001) -> DataFrame:

@@ -280,3 +280,30 @@ def source_vs_topic_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = rows.join(per_index, "index", "left")
     return joined.select("index", "unique_id", F.coalesce(F.col("records"), F.lit(0)).cast("bigint").alias("records"))
 
+
+
+def category_share_shift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Day-over-day change of each category's share of the cleaned topic records: day, category,
+    share, prev_share (its share on the previous day with records, NULL on its first day) and change.
+    Trending topics show as large positive changes."""
+    trend = category_trend_daily(spark, data_dir)
+    # One row per (day, category): the window runs on the small aggregated table.
+    w = Window.partitionBy("category").orderBy("day")
+    prev = F.lag("share").over(w)
+    return trend.select("day", "category", "share", prev.alias("prev_share"), (F.col("share") - prev).alias("change"))
+
+
+def follower_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pins whose cleaned follower count in the source table differs from the one in their current
+    topic record (latest message per unique_id): index, unique_id, source_followers, topic_followers."""
+    from feedlake.plans.source_rows import clean_rows
+
+    recs = clean_topic(spark, data_dir, keep=("partition", "offset", "timestamp"))
+    current = upsert_candidates(recs).groupBy("unique_id").agg(
+        F.max_by("follower_count", F.struct(*[F.col(c) for c in UPSERT_ORDER])).alias("topic_followers")
+    )
+    rows = clean_rows(read_table(spark, data_dir, "pin_rows")).where(F.col("unique_id").isNotNull())
+    joined = rows.select("index", "unique_id", F.col("follower_count").alias("source_followers")).join(current, "unique_id")
+    return joined.where(~F.col("source_followers").eqNullSafe(F.col("topic_followers"))).select(
+        "index", "unique_id", "source_followers", "topic_followers"
+    )

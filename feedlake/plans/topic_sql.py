@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from feedlake import schema as S
-from feedlake.plans.sql_parts import CLEAN_RECORDS_CTE, MESSAGE_RECORDS_CTE, UTC_DAY, UTC_HOUR, q
+from feedlake.plans.sql_parts import CLEAN_RECORDS_CTE, MESSAGE_RECORDS_CTE, UTC_DAY, UTC_HOUR, follower_count_sql, q
 
 _FIELDS = ", ".join(q(f) for f in S.PIN_FIELDS)
 _KEYED = f'"partition", "offset", element, {_FIELDS}'
@@ -129,3 +129,17 @@ STREAM_PARTITION_PROGRESS = """WITH msgs AS (SELECT DISTINCT * FROM pin_messages
 SELECT "partition", count(*) AS messages, max("offset") AS last_offset, max("timestamp") AS latest,
   count(*) FILTER (WHERE value IS NULL OR NOT json_valid(decode(value))) AS bad_values
 FROM msgs GROUP BY "partition\""""
+
+CATEGORY_SHARE_SHIFT = f"""WITH daily AS ({CATEGORY_TREND_DAILY})
+SELECT day, category, share, lag(share) OVER (PARTITION BY category ORDER BY day) AS prev_share,
+  share - lag(share) OVER (PARTITION BY category ORDER BY day) AS change
+FROM daily"""
+
+FOLLOWER_COUNT_DRIFT = f"""WITH {CLEAN_RECORDS_CTE},
+current AS (
+  SELECT unique_id, follower_count AS topic_followers FROM clean WHERE unique_id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY unique_id ORDER BY "timestamp" DESC, "partition" DESC, "offset" DESC, element DESC) = 1
+),
+src AS (SELECT "index", unique_id, {follower_count_sql('follower_count')} AS source_followers FROM pin_rows WHERE unique_id IS NOT NULL)
+SELECT s."index", s.unique_id, s.source_followers, c.topic_followers
+FROM src s JOIN current c USING (unique_id) WHERE s.source_followers IS DISTINCT FROM c.topic_followers"""

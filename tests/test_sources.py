@@ -80,3 +80,19 @@ def test_ascii_messages_parse_back(spark, sf001, out_dir):
     publish(as_messages(rows.select(ascii_json().alias("value")), "t"), f"{out_dir}/t")
     for r, m in zip(sorted(rows.collect(), key=lambda r: r["index"]), sorted(spark.read.parquet(f"{out_dir}/t").collect(), key=lambda m: json.loads(m.value)["index"])):
         assert json.loads(m.value) == {f: r[f] for f in PIN_FIELDS}
+
+
+def test_day_partitions_rewrite_only_present_days(spark, sf001, out_dir):
+    from feedlake.plans import topic
+
+    table = topic.curated_daily_partitions(spark, sf001, out_dir=f"{out_dir}/daily")
+    days = sorted(r.day for r in table.select("day").distinct().collect())
+    first, rest = days[0], days[1:]
+    before_rest = sorted(map(tuple, table.where(F.col("day") != first).collect()))
+    # Rewrite the first day with only one of its rows; every other day must stay as it was.
+    one = table.where(F.col("day") == first).orderBy("partition", "offset", "element").limit(1)
+    after = topic.write_daily_partitions(one, f"{out_dir}/daily")
+    assert after.where(F.col("day") == first).count() == 1
+    assert sorted(map(tuple, after.where(F.col("day") != first).collect())) == before_rest
+    folders = sorted(n for n in os.listdir(f"{out_dir}/daily") if n.startswith("day="))
+    assert folders == sorted(f"day={d.isoformat()}" for d in days)
