@@ -28,7 +28,8 @@ def apply_rule(
     vectorized: bool = False,
 ) -> DataFrame:
     """Add ``output`` (default: replace ``column``) holding ``fn`` applied to ``column``."""
-    rule = F.pandas_udf(fn, return_type) if vectorized else F.udf(fn, return_type)
+    # A plain wrapper: the rule's own type hints must not be read as an Arrow UDF signature.
+    rule = F.pandas_udf(fn, return_type) if vectorized else F.udf(lambda value: fn(value), return_type)
     return df.withColumn(output or column, rule(F.col(column)))
 
 

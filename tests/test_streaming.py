@@ -82,6 +82,12 @@ def test_archive_stream_restart(spark, split_feed, tmp_path):
 def test_hourly_top_pins_and_distinct(spark, split_feed, tmp_path):
     top = streams.stream_hourly_top_pins(spark, split_feed, out_dir=str(tmp_path / "top"), max_files_per_trigger=1)
     assert top.where(F.col("rank") > 3).count() == 0
-    est = streams.stream_approx_distinct_pins_hourly(spark, split_feed, out_dir=str(tmp_path / "hll"), max_files_per_trigger=1)
-    recs = topic.decode_messages(spark, split_feed)
-    assert est.count() > 0 and recs.count() > 0
+    est = {r.hour: r.pins for r in streams.stream_approx_distinct_pins_hourly(spark, split_feed, out_dir=str(tmp_path / "hll"), max_files_per_trigger=1).collect()}
+    from feedlake.functions.timeparts import utc_hour
+
+    msgs = topic.unique_messages(spark, split_feed)
+    decoded = topic.decoded_records(msgs, keep=("partition", "offset", "timestamp")).where(F.col("unique_id").isNotNull())
+    exact = {r.hour: r.n for r in decoded.groupBy(utc_hour("timestamp").alias("hour")).agg(F.count_distinct("unique_id").alias("n")).collect()}
+    assert set(est) == set(exact)
+    for h, n in exact.items():
+        assert est[h] == n if n < 100 else abs(est[h] - n) <= 0.03 * n
