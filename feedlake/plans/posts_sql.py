@@ -23,7 +23,7 @@ def _field_error(f: str) -> str:
 
 _ERRORS = f"list_filter([{', '.join(_field_error(f) for f in S.PIN_FIELDS)}], lambda e: e IS NOT NULL)"
 
-JUDGED_CTE = f"""judged AS (
+CHECKED_CTE = f"""checked AS (
   SELECT post_id, received_at, body,
     CASE
       WHEN body IS NULL THEN 'empty body'
@@ -49,10 +49,10 @@ def _conformed(f: str) -> str:
     return f"json_extract_string(body, {path}) AS {q(f)}"
 
 
-CONFORMED_CTE = f"""{JUDGED_CTE},
-conformed AS (SELECT post_id, {', '.join(_conformed(f) for f in S.PIN_FIELDS)} FROM judged WHERE reason IS NULL)"""
+CONFORMED_CTE = f"""{CHECKED_CTE},
+conformed AS (SELECT post_id, {', '.join(_conformed(f) for f in S.PIN_FIELDS)} FROM checked WHERE reason IS NULL)"""
 
-VALIDATE_POSTS = f"WITH {JUDGED_CTE} SELECT post_id, reason IS NULL AS accepted, reason FROM judged"
+VALIDATE_POSTS = f"WITH {CHECKED_CTE} SELECT post_id, reason IS NULL AS accepted, reason FROM checked"
 
 CONFORM_POSTS = f"WITH {CONFORMED_CTE} SELECT * FROM conformed"
 
@@ -69,7 +69,7 @@ bursts AS (SELECT *, sum(s) OVER (PARTITION BY body ORDER BY received_at, post_i
 SELECT first(post_id ORDER BY received_at, post_id) AS first_post_id, count(*) AS posts, min(received_at) AS first_at, max(received_at) AS last_at
 FROM bursts GROUP BY body, burst HAVING count(*) >= 2"""
 
-POST_ACCEPTANCE_BY_DAY = f"""WITH {JUDGED_CTE}, {_WITH_PREV.format(src='judged')}
+POST_ACCEPTANCE_BY_DAY = f"""WITH {CHECKED_CTE}, {_WITH_PREV.format(src='checked')}
 SELECT {UTC_DAY.format(c='received_at')} AS day, count(*) AS posts, count(*) FILTER (WHERE reason IS NULL) AS accepted,
   count(*) FILTER (WHERE reason IS NOT NULL) AS rejected,
   count(*) FILTER (WHERE prev_at IS NOT NULL AND epoch_us(received_at) - epoch_us(prev_at) <= 60000000) AS retries
@@ -79,8 +79,8 @@ SOURCE_ROWS_NEVER_POSTED = f"""WITH {CONFORMED_CTE}
 SELECT "index", unique_id, {' AND '.join(f'{q(f)} IS NOT NULL' for f in S.PIN_FIELDS)} AS complete
 FROM pin_rows WHERE "index" NOT IN (SELECT "index" FROM conformed WHERE "index" IS NOT NULL)"""
 
-HOURLY_INGEST_DASHBOARD = f"""WITH {JUDGED_CTE}, {MESSAGE_RECORDS_CTE},
-p AS (SELECT {UTC_HOUR.format(c='received_at')} AS hour, count(*) AS posts, count(*) FILTER (WHERE reason IS NULL) AS accepted FROM judged GROUP BY ALL),
+HOURLY_INGEST_DASHBOARD = f"""WITH {CHECKED_CTE}, {MESSAGE_RECORDS_CTE},
+p AS (SELECT {UTC_HOUR.format(c='received_at')} AS hour, count(*) AS posts, count(*) FILTER (WHERE reason IS NULL) AS accepted FROM checked GROUP BY ALL),
 m AS (SELECT {UTC_HOUR.format(c='"timestamp"')} AS hour, count(*) AS messages FROM msgs GROUP BY ALL),
 r AS (SELECT {UTC_HOUR.format(c='"timestamp"')} AS hour, count(*) AS records FROM recs GROUP BY ALL),
 hours AS (SELECT hour FROM p UNION SELECT hour FROM m)

@@ -1,4 +1,4 @@
-"""Shared DuckDB SQL fragments for the reference statements of the jobs' results.
+"""Shared DuckDB SQL fragments for statements of the jobs' results in SQL.
 
 The statements read the feed's tables as views named after them. They state each
 result a second way, independently of Spark, and the tests compare the two.

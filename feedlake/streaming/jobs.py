@@ -10,28 +10,36 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedlake import schema as S
 from feedlake.functions.codec import decode_messages as decode, value_text
-from feedlake.plans.posts import ACCEPTED_COLUMNS, conform, judged_posts
+from feedlake.plans.posts import ACCEPTED_COLUMNS, conform, checked_posts
 from feedlake.plans.source_rows import PIN_TOPIC
 from feedlake.plans.topic import UPSERT_COLUMNS, UPSERT_ORDER, bad_messages, cleaned_records, upsert_candidates
 from feedlake.functions.codec import ascii_json
 from feedlake.session import run_folder
 from feedlake.sources import keyed_table
 from feedlake.sources.tables import stream_table
-from feedlake.sources.topic import as_messages
+from feedlake.sources.topic import as_messages, subscribe_topic
 
 # Producer times may run this far behind the newest message seen and must still be counted.
 LATENESS = "6 hours"
 HOUR = "1 hour"
 
 
-def message_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def message_stream(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, kafka_options: dict[str, str] | None = None
+) -> DataFrame:
+    """The topic as a stream: a Kafka subscription from the earliest offset when ``kafka_options``
+    are given, else the message files of ``data_dir``."""
+    if kafka_options:
+        return subscribe_topic(spark, kafka_options)
     return stream_table(spark, data_dir, "pin_messages", max_files_per_trigger)
 
 
-def unique_message_stream(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def unique_message_stream(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, kafka_options: dict[str, str] | None = None
+) -> DataFrame:
     """Messages with each (topic, partition, offset) once, however far apart the copies arrive.
     The seen keys are kept in the state store for the life of the stream."""
-    return message_stream(spark, data_dir, max_files_per_trigger).dropDuplicates(list(S.MESSAGE_KEY))
+    return message_stream(spark, data_dir, max_files_per_trigger, kafka_options).dropDuplicates(list(S.MESSAGE_KEY))
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> StreamingQuery:
@@ -49,18 +57,18 @@ def _append_files(df: DataFrame, out: str, fmt: str = "parquet", options: dict[s
     run_available(writer, f"{out}/checkpoint", f"{out}/sink")
 
 
-def stream_clean_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_clean_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None, kafka_options: dict[str, str] | None = None) -> DataFrame:
     """Subscribe to the topic from its earliest offset, decode and clean each record, append to a
     checkpointed Parquet sink, and return the sink."""
     out = out_dir or run_folder(spark, "stream_clean_topic")
-    _append_files(cleaned_records(unique_message_stream(spark, data_dir, max_files_per_trigger)), out)
+    _append_files(cleaned_records(unique_message_stream(spark, data_dir, max_files_per_trigger, kafka_options)), out)
     return spark.read.parquet(f"{out}/sink")
 
 
-def stream_dedupe_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_dedupe_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None, kafka_options: dict[str, str] | None = None) -> DataFrame:
     """Drop redelivered copies of topic messages as they stream in; the first copy is emitted once."""
     out = out_dir or run_folder(spark, "stream_dedupe_messages")
-    _append_files(unique_message_stream(spark, data_dir, max_files_per_trigger), out)
+    _append_files(unique_message_stream(spark, data_dir, max_files_per_trigger, kafka_options), out)
     return spark.read.schema(S.MESSAGE_SCHEMA).parquet(f"{out}/sink")
 
 
@@ -69,20 +77,20 @@ ARCHIVE_SCHEMA = "topic string, partition int, offset bigint, timestamp timestam
 ARCHIVE_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def stream_archive_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_archive_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None, kafka_options: dict[str, str] | None = None) -> DataFrame:
     """Continuously copy raw topic messages, value as text and undecoded, to JSON files in storage."""
     out = out_dir or run_folder(spark, "stream_archive_topic")
-    raw = unique_message_stream(spark, data_dir, max_files_per_trigger).select(
+    raw = unique_message_stream(spark, data_dir, max_files_per_trigger, kafka_options).select(
         "topic", "partition", "offset", "timestamp", value_text("value").alias("value")
     )
     _append_files(raw, out, fmt="json", options=ARCHIVE_JSON_OPTIONS)
     return spark.read.schema(ARCHIVE_SCHEMA).options(**ARCHIVE_JSON_OPTIONS).json(f"{out}/sink")
 
 
-def stream_reject_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_reject_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None, kafka_options: dict[str, str] | None = None) -> DataFrame:
     """Route messages that give no complete record to a quarantine sink as they arrive."""
     out = out_dir or run_folder(spark, "stream_reject_quarantine")
-    _append_files(bad_messages(unique_message_stream(spark, data_dir, max_files_per_trigger)), out)
+    _append_files(bad_messages(unique_message_stream(spark, data_dir, max_files_per_trigger, kafka_options)), out)
     return spark.read.parquet(f"{out}/sink")
 
 
@@ -98,16 +106,16 @@ def stream_validate_posts(spark: SparkSession, data_dir: str, out_dir: str | Non
     stream = stream_table(spark, data_dir, "pin_posts", max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        judged = judged_posts(batch).persist()
-        accepted = conform(judged)
+        checked = checked_posts(batch).persist()
+        accepted = conform(checked)
         accepted.write.mode("overwrite").parquet(_per_batch_folder(f"{out}/accepted", batch_id))
         as_messages(accepted.select(ascii_json().alias("value")), PIN_TOPIC).write.mode("overwrite").parquet(
             _per_batch_folder(f"{out}/topic", batch_id)
         )
-        judged.where(~F.col("accepted")).select("post_id", "received_at", "body", "reason").write.mode("overwrite").parquet(
+        checked.where(~F.col("accepted")).select("post_id", "received_at", "body", "reason").write.mode("overwrite").parquet(
             _per_batch_folder(f"{out}/rejected", batch_id)
         )
-        judged.unpersist()
+        checked.unpersist()
 
     run_available(stream.writeStream.foreachBatch(handle), f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/accepted").select(*ACCEPTED_COLUMNS)
@@ -136,11 +144,11 @@ def _hourly(df: DataFrame) -> F.Column:
     return F.window("timestamp", HOUR)
 
 
-def stream_category_counts_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_category_counts_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None, kafka_options: dict[str, str] | None = None) -> DataFrame:
     """Hourly record counts per category by message time, late messages (up to six hours) included,
     kept in a keyed table that every micro-batch updates."""
     out = out_dir or run_folder(spark, "stream_category_counts_hourly")
-    recs = cleaned_records(unique_message_stream(spark, data_dir, max_files_per_trigger), keep=("partition", "offset", "timestamp"))
+    recs = cleaned_records(unique_message_stream(spark, data_dir, max_files_per_trigger, kafka_options), keep=("partition", "offset", "timestamp"))
     agg = (
         recs.withWatermark("timestamp", LATENESS)
         .groupBy(_hourly(recs).alias("w"), "category")
@@ -155,11 +163,11 @@ def _or_empty(spark: SparkSession, df: DataFrame | None, ddl: str) -> DataFrame:
     return df if df is not None else spark.createDataFrame([], ddl)
 
 
-def stream_hourly_top_pins(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None, top: int = 3) -> DataFrame:
+def stream_hourly_top_pins(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None, kafka_options: dict[str, str] | None = None, top: int = 3) -> DataFrame:
     """Streaming leaderboard: records per pin and hour are kept up to date in a keyed table; the
     leaderboard ranks each hour's pins, most records first, ties by unique_id."""
     out = out_dir or run_folder(spark, "stream_hourly_top_pins")
-    recs = decode(unique_message_stream(spark, data_dir, max_files_per_trigger), keep=("partition", "offset", "timestamp"))
+    recs = decode(unique_message_stream(spark, data_dir, max_files_per_trigger, kafka_options), keep=("partition", "offset", "timestamp"))
     recs = recs.where(F.col("unique_id").isNotNull())
     agg = (
         recs.withWatermark("timestamp", LATENESS)
@@ -183,11 +191,11 @@ def leaderboard(counts: DataFrame, top: int) -> DataFrame:
 HLL_LG_K = 14
 
 
-def stream_approx_distinct_pins_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_approx_distinct_pins_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None, kafka_options: dict[str, str] | None = None) -> DataFrame:
     """Streaming estimate of distinct pins per hour of message time, from mergeable HLL sketches
     kept per hour (copies of a message do not change a distinct count)."""
     out = out_dir or run_folder(spark, "stream_approx_distinct_pins_hourly")
-    recs = decode(message_stream(spark, data_dir, max_files_per_trigger), keep=("partition", "offset", "timestamp"))
+    recs = decode(message_stream(spark, data_dir, max_files_per_trigger, kafka_options), keep=("partition", "offset", "timestamp"))
     recs = recs.where(F.col("unique_id").isNotNull())
     agg = (
         recs.withWatermark("timestamp", LATENESS)
@@ -203,11 +211,11 @@ def _invalid_json(text: F.Column) -> F.Column:
     return text.isNull() | (F.try_parse_json(text).isNull() & F.json_object_keys(text).isNull())
 
 
-def stream_partition_progress(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_partition_progress(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None, kafka_options: dict[str, str] | None = None) -> DataFrame:
     """Per topic partition: distinct messages seen, last offset, latest producer time and messages
     whose value is NULL or not valid JSON, kept up to date per micro-batch."""
     out = out_dir or run_folder(spark, "stream_partition_progress")
-    msgs = unique_message_stream(spark, data_dir, max_files_per_trigger)
+    msgs = unique_message_stream(spark, data_dir, max_files_per_trigger, kafka_options)
     agg = msgs.groupBy("partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.max("offset").alias("last_offset"),
@@ -218,11 +226,11 @@ def stream_partition_progress(spark: SparkSession, data_dir: str, out_dir: str |
     return _or_empty(spark, table, "partition int, messages bigint, last_offset bigint, latest timestamp, bad_values bigint")
 
 
-def stream_curated_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_curated_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None, kafka_options: dict[str, str] | None = None) -> DataFrame:
     """Merge each micro-batch of cleaned records into the table of current records per unique_id.
     A record replaces the stored one only if its message is later (timestamp, partition, offset, element)."""
     out = out_dir or run_folder(spark, "stream_curated_upsert")
-    recs = cleaned_records(message_stream(spark, data_dir, max_files_per_trigger), keep=("partition", "offset", "timestamp"))
+    recs = cleaned_records(message_stream(spark, data_dir, max_files_per_trigger, kafka_options), keep=("partition", "offset", "timestamp"))
     table = f"{out}/table"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -233,11 +241,11 @@ def stream_curated_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
     return current.select(*UPSERT_COLUMNS)
 
 
-def stream_console_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_console_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None, kafka_options: dict[str, str] | None = None) -> DataFrame:
     """Print newly cleaned stream rows to the console (20 per micro-batch) until the stream is
     drained or stopped; returns the rows printed per micro-batch from the query's progress."""
     out = out_dir or run_folder(spark, "stream_console_sink")
-    recs = cleaned_records(unique_message_stream(spark, data_dir, max_files_per_trigger))
+    recs = cleaned_records(unique_message_stream(spark, data_dir, max_files_per_trigger, kafka_options))
     q = run_available(recs.writeStream.format("console").outputMode("append").option("numRows", 20), f"{out}/checkpoint")
     progress = [(int(p["batchId"]), int(p["numInputRows"])) for p in q.recentProgress]
     return spark.createDataFrame(progress, "batch_id bigint, input_rows bigint")

@@ -3,7 +3,6 @@
 import itertools
 import math
 import re
-from collections import Counter
 
 from pyspark.sql import functions as F
 

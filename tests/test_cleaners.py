@@ -1,7 +1,6 @@
 """The seven cleaners on edge cases, and the shape of the cleaning plan."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from feedlake.functions import cleaners
 from feedlake.schema import SOURCE_SCHEMA
