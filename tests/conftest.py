@@ -31,6 +31,7 @@ def spark(tmp_path_factory):
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
+        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={scratch / 'derby.log'}")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")

@@ -87,7 +87,7 @@ def test_near_duplicate_pins_recall(spark, sf001):
     _, rows = duck_rows(sf001, f"WITH {sql_parts.CLEANED_ROWS_CTE} SELECT \"index\", description FROM cleaned WHERE description IS NOT NULL")
     sets = {}
     for i, t in rows:
-        w = re.findall(r"[^\W_]+", t.lower())
+        w = [x.lower() for x in re.findall(r"[^\W_]+", t)]
         if len(w) >= 8:
             sets[i] = {" ".join(w[j : j + 3]) for j in range(len(w) - 2)}
     expected = _brute_pairs(sets, 0.8)
