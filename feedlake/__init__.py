@@ -8,6 +8,7 @@ The package is organised by role:
 - ``feedlake.sources``     readers and writers (tables, topics, archives, JDBC)
 - ``feedlake.plans``       the batch jobs, one function of (spark, data_dir) per job
 - ``feedlake.streaming``   the Structured Streaming jobs
+- ``feedlake.jobs``        every job by name; ``python -m feedlake JOB DATA_DIR`` runs one
 """
 
 __version__ = "0.1.0"
