@@ -1,8 +1,8 @@
 """Connected components of rows linked by shared key values.
 
 Rows and key values form a bipartite graph. Each round, every key takes the smallest
-label of its rows and every row the smallest label of its keys; the labels settle on the
-smallest row id of each component. Both steps are aggregations with map-side partial
+label of its rows, every row the smallest label of its keys, and then the label of its
+label (pointer jumping); the labels settle on the smallest row id of each component. Both steps are aggregations with map-side partial
 aggregation, so a key shared by a huge number of rows costs one row per task. Lineage
 is cut with ``checkpoint()`` in the session's checkpoint folder after every round.
 """
@@ -25,15 +25,17 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key")
     while True:
         key_labels = links.join(labels, "n").groupBy("k").agg(F.min("label").alias("klabel"))
         proposed = links.join(key_labels, "k").groupBy("n").agg(F.min("klabel").alias("new"))
-        updated = (
-            labels.join(proposed, "n", "left")
-            .select(
-                "n",
-                F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("label"),
-                F.coalesce(F.col("new") < F.col("label"), F.lit(False)).alias("_changed"),
-            )
-            .checkpoint()
+        step = labels.join(proposed, "n", "left").select(
+            "n", F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("label")
         )
+        # Pointer jumping: a node also takes its label's label, which is never larger and lies in
+        # the same component, so a long chain settles in logarithmic rather than linear rounds.
+        parent = step.select(F.col("n").alias("p"), F.col("label").alias("plabel"))
+        jumped = step.join(parent, step["label"] == parent["p"], "left").select(
+            "n", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
+        )
+        old = labels.select("n", F.col("label").alias("_old"))
+        updated = jumped.join(old, "n").select("n", "label", (F.col("label") < F.col("_old")).alias("_changed")).checkpoint()
         changed = updated.where(F.col("_changed")).limit(1).count()
         labels = updated.select("n", "label")
         if changed == 0:

@@ -104,6 +104,15 @@ def test_connected_components_chain_and_hub(spark):
     assert got == {**{i: 1 for i in (1, 2, 3, 4)}, **{i: 10 for i in range(10, 20)}, 30: 30}
 
 
+def test_connected_components_long_chain(spark):
+    # A chain of 200 nodes where node i and i+1 share key k<i>, listed in a scrambled order.
+    links = [(i, f"k{i}") for i in range(200)] + [(i + 1, f"k{i}") for i in range(199)]
+    links = sorted(links, key=lambda x: (x[0] * 7919) % 211)
+    df = spark.createDataFrame(links, "node bigint, key string")
+    got = {r.node: r.component for r in connected_components(df).collect()}
+    assert got == {i: 0 for i in range(200)}
+
+
 def test_duplicate_pin_groups_against_union_find(spark, odd):
     _, rows = duck_rows(odd, 'SELECT "index", unique_id, image_src FROM pin_rows')
     parent = {i: i for i, _, _ in rows}
