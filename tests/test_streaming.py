@@ -91,3 +91,10 @@ def test_hourly_top_pins_and_distinct(spark, split_feed, tmp_path):
     assert set(est) == set(exact)
     for h, n in exact.items():
         assert est[h] == n if n < 100 else abs(est[h] - n) <= 0.03 * n
+
+
+def test_kafka_options_select_the_kafka_source(spark):
+    # No broker or connector here: asking for Kafka must fail on the missing 'kafka' source,
+    # which shows the job reads from Kafka rather than from files.
+    with pytest.raises(Exception, match="(?i)kafka"):
+        streams.message_stream(spark, "/nonexistent", kafka_options={"kafka.bootstrap.servers": "localhost:1", "subscribe": "pins.raw"})
