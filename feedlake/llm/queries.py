@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm import simhash, substring_dedup
+from feedlake.llm import decontamination, language, mixing, simhash, substring_dedup, toxicity
+from feedlake.session import ensure_checkpoint_dir
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,3 +38,61 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return simhash.near_duplicate_groups(documents, radius=3, shingle=3).select(
         "doc_id", F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"), "component_id"
     )
+
+
+def _not_in_fold(doc_id: Column, folds: int, held: int) -> Column:
+    """True for the rows that may be learned from; the fold ``held`` is for measuring."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % folds != held
+
+
+def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words lie in 10-word windows of benchmark items, and of which items."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_benchmarks(documents, _table(spark, data_dir, "benchmark"), length=10)
+    ids = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        _sha256(ids).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+#: Documents below this number of words have half the chance of being taken once more.
+FRAGMENT = 50
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, how many of its words a mix of all sources takes, with sources weighted 5, 2 and 1 in turn."""
+    ensure_checkpoint_dir(spark)
+    documents = _table(spark, data_dir, "documents").select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))
+    fragments = F.when(F.col("size") < FRAGMENT, 0.5).otherwise(1.0)
+    return mixing.mix_sources(documents.checkpoint(), preference=fragments).select("doc_id", "size", "source_size", "target", "taken")
+
+
+def _toxicity_model(spark: SparkSession, data_dir: str, documents: DataFrame) -> toxicity.ToxicityModel:
+    labels = _table(spark, data_dir, "labels").where(_not_in_fold(F.col("doc_id"), 3, 1))
+    return toxicity.fit_toxicity(documents, labels)
+
+
+#: Score from which a document counts as toxic.
+TOXIC = 0.7
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its toxicity score and whether it counts as toxic. A third of the ids is held out of training."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    score = toxicity.toxicity(F.col("text"), _toxicity_model(spark, data_dir, documents))
+    scored = documents.select("doc_id", (~_not_in_fold(F.col("doc_id"), 3, 1)).alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the language its text is in. A quarter of the ids is held out of training."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    learned = _not_in_fold(F.col("doc_id"), 4, 2)
+    model = language.fit_languages(documents.where(learned))
+    found = documents.select("doc_id", (~learned).alias("held_out"), language.identify(F.col("text"), model).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))

@@ -71,3 +71,12 @@ def window_hashes(words: np.ndarray, length: int) -> np.ndarray:
     for k in range(length):
         total = total * np.uint64(_BASE) + words[k : k + n]
     return total
+
+
+#: Maps every ASCII byte that is not a digit or lower-case letter to a space.
+_PLAIN = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else 0x20 for b in range(256))
+
+
+def plain_words(text: str | None) -> list[bytes]:
+    """Words in lower case as UTF-8: runs of ASCII letters, digits and all characters beyond ASCII."""
+    return (text or "").encode().lower().translate(_PLAIN).split()
