@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm import decontamination, language, mixing, simhash, substring_dedup, toxicity
+from feedlake.llm import decontamination, language, mixing, pages, simhash, substring_dedup, toxicity, vectors
 from feedlake.session import ensure_checkpoint_dir
 
 
@@ -60,35 +60,54 @@ def contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-#: Documents below this number of words have half the chance of being taken once more.
+#: Documents below this number of words have half the odds of being taken once more.
 FRAGMENT = 50
 
 
+def mixed(documents: DataFrame) -> DataFrame:
+    """``documents``, which need a ``size`` in words or else a ``text``, with what a mix of their sources takes. Sources
+    weigh 5, 2 and 1 in turn."""
+    if "size" not in documents.columns:
+        documents = documents.withColumn("size", mixing.count_words(F.col("text")))
+    return mixing.mix_sources(documents, (5, 2, 1), most=3, preference=F.when(F.col("size") < FRAGMENT, 0.5).otherwise(1.0))
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many of its words a mix of all sources takes, with sources weighted 5, 2 and 1 in turn."""
+    """Per document, how many of its words a mix of all sources takes."""
     ensure_checkpoint_dir(spark)
     documents = _table(spark, data_dir, "documents").select("doc_id", "source", mixing.count_words(F.col("text")).alias("size"))
-    fragments = F.when(F.col("size") < FRAGMENT, 0.5).otherwise(1.0)
-    return mixing.mix_sources(documents.checkpoint(), preference=fragments).select("doc_id", "size", "source_size", "target", "taken")
-
-
-def _toxicity_model(spark: SparkSession, data_dir: str, documents: DataFrame) -> toxicity.ToxicityModel:
-    labels = _table(spark, data_dir, "labels").where(_not_in_fold(F.col("doc_id"), 3, 1))
-    return toxicity.fit_toxicity(documents, labels)
+    return mixed(documents.checkpoint()).select("doc_id", "size", "source_size", "target", "taken")
 
 
 #: Score from which a document counts as toxic.
 TOXIC = 0.7
 
 
+def _toxicity_score(documents: DataFrame, data_dir: str) -> Column:
+    """The score of each of ``documents``, by a model learned from those among them that have labels."""
+    labels = _table(documents.sparkSession, data_dir, "labels").where(_not_in_fold(F.col("doc_id"), 3, 1))
+    return toxicity.toxicity(F.col("text"), toxicity.fit_toxicity(documents, labels))
+
+
 def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, its toxicity score and whether it counts as toxic. A third of the ids is held out of training."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text")
-    score = toxicity.toxicity(F.col("text"), _toxicity_model(spark, data_dir, documents))
-    scored = documents.select("doc_id", (~_not_in_fold(F.col("doc_id"), 3, 1)).alias("held_out"), score.alias("score"))
+    scored = documents.select("doc_id", (~_not_in_fold(F.col("doc_id"), 3, 1)).alias("held_out"), _toxicity_score(documents, data_dir).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
 
 
+def without_toxic(documents: DataFrame, data_dir: str) -> DataFrame:
+    """The rows of ``documents`` that don't count as toxic."""
+    return documents.where(_toxicity_score(documents, data_dir) < TOXIC)
+
+
+def without_benchmarks(documents: DataFrame, data_dir: str) -> DataFrame:
+    """The rows of ``documents`` that hold no 10-word window of a benchmark item."""
+    benchmark = _table(documents.sparkSession, data_dir, "benchmark")
+    found = decontamination.find_benchmarks(documents.select(F.struct("*").alias("row"), "text"), benchmark, length=10)
+    return found.where("n_hit = 0").select("row.*")
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the language its text is in. A quarter of the ids is held out of training."""
     documents = _table(spark, data_dir, "documents").select("doc_id", "text", "lang")
@@ -96,3 +115,15 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language.fit_languages(documents.where(learned))
     found = documents.select("doc_id", (~learned).alias("held_out"), language.identify(F.col("text"), model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per web page, its main text and the text's length in characters."""
+    texts = pages.extract_text(_table(spark, data_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 nearest neighbours of every hundredth vector among all vectors."""
+    embeddings = _table(spark, data_dir, "embeddings")
+    return vectors.nearest(embeddings, embeddings.where("vec_id % 100 = 0"), k=10)
