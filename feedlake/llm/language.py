@@ -116,7 +116,8 @@ def fit_languages(documents: DataFrame, per_language: int = 1500, per_document:
     known = documents.where("text is not null and lang is not null and doc_id is not null").select("doc_id", "lang", "text")
     counts = known.groupBy("lang").count().withColumnRenamed("lang", "of")
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = known.join(counts, F.col("lang") == F.col("of")).where(chance * F.col("count") < per_language)
+    # One row for each output of the network, so small enough to broadcast; the texts stay where they are.
+    chosen = known.join(F.broadcast(counts), F.col("lang") == F.col("of")).where(chance * F.col("count") < per_language)
     place = lambda k: F.pmod(F.xxhash64("doc_id", F.lit(k)), F.greatest(F.length("text") - WINDOW, F.lit(1))).cast("int") + 1
     parts = F.array(*[F.substring("text", place(k), F.lit(WINDOW)) for k in range(per_document)])
     sample = chosen.select("doc_id", "lang", F.explode(parts).alias("part")).collect()
