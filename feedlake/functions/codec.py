@@ -11,6 +11,9 @@ from feedlake import schema as S
 # Writer options for the wire format: every non-ASCII character escaped, NULL fields written.
 ASCII_JSON_OPTIONS = {"writeNonAsciiCharacterAsCodePoint": "true", "ignoreNullFields": "false"}
 
+# Reader options that reject what the JSON standard does.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 RECORDS_SCHEMA = T.ArrayType(S.PIN_SCHEMA)
 
 
@@ -28,7 +31,11 @@ def parse_records(text: Column, record_schema: T.StructType = S.PIN_SCHEMA) -> C
     empty array. Fields are matched by exact name; a value that does not fit its field
     type is NULL, and a non-string value in a text field keeps its JSON text.
     """
-    return F.from_json(text, T.ArrayType(record_schema))
+    valid = F.when(is_one_json_value(text), text)
+    records = F.from_json(valid, T.ArrayType(record_schema), STRICT_JSON)
+    # An array with an element that is no object fails as a whole; then each element is read by itself.
+    elements = F.from_json(F.when(valid.rlike(r"\A\s*\["), valid), T.ArrayType(T.VariantType()), STRICT_JSON)
+    return F.coalesce(records, F.transform(elements, lambda e: F.from_json(F.to_json(e), record_schema)))
 
 
 def explode_records(df: DataFrame, records: Column, keep: list[str | Column]) -> DataFrame:
@@ -61,4 +68,13 @@ def indented_json(record: Column | None = None) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when the text is one JSON object (an empty body, an array or a scalar is not)."""
-    return F.json_object_keys(text).isNotNull()
+    strict = F.from_json(text, "_bad string", {**STRICT_JSON, "columnNameOfCorruptRecord": "_bad"})
+    return F.coalesce(F.json_object_keys(text).isNotNull() & is_one_json_value(text) & strict["_bad"].isNull(), F.lit(False))
+
+
+def is_one_json_value(text: Column) -> Column:
+    """False when anything but white space follows the first JSON value. Spark's readers stop after that
+    value, so the text is read once more inside an array and inside an object, where a rest shows."""
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    in_object = F.json_object_keys(F.concat(F.lit('{"x":'), text, F.lit("}"))) == F.array(F.lit("x"))
+    return F.coalesce(in_array & in_object, F.lit(False))

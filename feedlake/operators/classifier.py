@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 TEXT_COLUMNS = ("title", "description", "tag_list")
-FEATURES = 1 << 14
+FEATURES = 1 << 16
 
 
 def with_text(df: DataFrame) -> DataFrame:
@@ -28,7 +28,7 @@ def category_pipeline(label: str = "category") -> Pipeline:
     tokens = RegexTokenizer(inputCol="text", outputCol="tokens", pattern=r"[^\p{L}\p{Nd}]+", toLowercase=True)
     tf = HashingTF(inputCol="tokens", outputCol="tf", numFeatures=FEATURES)
     idf = IDF(inputCol="tf", outputCol="features")
-    lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=10, regParam=0.001)
+    lr = LogisticRegression(featuresCol="features", labelCol="label", family="multinomial", maxIter=15, regParam=0.001)
     return Pipeline(stages=[indexer, tokens, tf, idf, lr])
 
 

@@ -34,7 +34,7 @@ def number_rows(
 
     The numbers depend only on the data and the order, not on how the input is split.
     """
-    n = num_ranges or max(df.sparkSession.sparkContext.defaultParallelism, 1)
+    n = num_ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     # Row position inside its range: monotonically_increasing_id is (range << 33) + position.
     tagged = ranged.withColumn(_PID, F.spark_partition_id()).withColumn(

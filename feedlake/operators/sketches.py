@@ -6,32 +6,17 @@ sketches rather than rows or distinct values.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # HLL sketch size: 2^14 registers (about 0.8% standard error); small counts are kept exactly.
 HLL_LG_K = 14
-# Estimates below this are replaced by an exact count over the (few) groups concerned.
-EXACT_BELOW = 1_000
-
-
-def approx_distinct(df: DataFrame, group: list[str], value: str, name: str = "estimate", exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Per group, an HLL estimate of distinct ``value``; groups whose estimate is under
-    ``exact_below`` get an exact count instead, computed only over those groups' rows."""
-    est = df.groupBy(*group).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, HLL_LG_K)).alias("_est"))
-    small = est.where(F.col("_est") < exact_below).select(*group)
-    # At most one row per group, and only groups with few distinct values: a null-safe semi join.
-    cond = [df[g].eqNullSafe(small[g]) for g in group]
-    exact = (
-        df.join(small, cond, "left_semi")
-        .select(*group, value)
-        .distinct()
-        .groupBy(*group)
-        .agg(F.count(F.lit(1)).alias("_exact"))
-    )
-    cond2 = [est[g].eqNullSafe(exact[g]) for g in group]
-    joined = est.join(exact, cond2, "left")
-    return joined.select(*[est[g] for g in group], F.coalesce(F.col("_exact"), F.col("_est")).alias(name))
+
+
+def approx_distinct(df: DataFrame, group: list[str], value: str, name: str = "estimate") -> DataFrame:
+    """Per group, an HLL estimate of distinct ``value``. The sketch keeps the first hundreds of values of a
+    group themselves, so small counts are exact."""
+    return df.groupBy(*group).agg(F.hll_sketch_estimate(F.hll_sketch_agg(value, HLL_LG_K)).alias(name))
 
 
 def approx_quantiles(df: DataFrame, group: list[str], value: str, quantiles: list[float], names: list[str], accuracy: int = 10_000) -> DataFrame:
@@ -55,7 +40,3 @@ def heavy_hitters(df: DataFrame, value: str, share: float, name: str = "records"
     counts = df.join(F.broadcast(candidates), value, "left_semi").groupBy(value).agg(F.count(F.lit(1)).alias(name))
     ranked = counts.crossJoin(F.broadcast(total))
     return ranked.where(F.col(name) >= F.lit(share) * F.col("_total")).select(value, name)
-
-
-def estimate(c: Column) -> Column:
-    return F.hll_sketch_estimate(c)

@@ -67,7 +67,7 @@ def validate_source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _trimmed(c: F.Column) -> F.Column:
-    return F.regexp_replace(c, r"\A\s+|\s+\z", "")
+    return F.regexp_replace(c, r"(?U)\A\s+|\s+\z", "")
 
 
 def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,31 +147,17 @@ def duplicate_source_pins(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-# Positions up to this many are found with a top-k over the key column alone (each task keeps k
-# keys and one task merges them); beyond it only the key column is numbered with a range
-# shuffle, so memory never grows with the position.
-TOP_K_LIMIT = 100_000
+def first_keys(rows: DataFrame, key: str, count: int, name: str = "position") -> DataFrame:
+    """The first ``count`` keys in ascending order with their zero-based place. Only the key column is
+    numbered, by range partitions, so memory doesn't grow with ``count``."""
+    return number_rows(rows.select(key), [F.col(key)], name=name, start=0).where(F.col(name) < count)
 
 
-def first_keys(rows: DataFrame, key: str, count: int, name: str = "position", top_k_limit: int | None = None) -> DataFrame:
-    """The first ``count`` keys in ascending order with their zero-based place (at most ``count`` rows).
-
-    Small ``count``: each task keeps only its ``count`` smallest keys and the bounded result is
-    numbered in one task. Large ``count``: the key column alone is numbered by range partitions.
-    """
-    limit = TOP_K_LIMIT if top_k_limit is None else top_k_limit
-    keys = rows.select(key)
-    if count <= limit:
-        top = keys.orderBy(key).limit(count)
-        return top.select(key, (F.row_number().over(Window.orderBy(key)) - 1).alias(name))
-    return number_rows(keys, [F.col(key)], name=name, start=0).where(F.col(name) < count)
-
-
-def row_at(rows: DataFrame, n: int, key: str = "index", top_k_limit: int = TOP_K_LIMIT) -> DataFrame:
+def row_at(rows: DataFrame, n: int, key: str = "index") -> DataFrame:
     """The row at zero-based place ``n`` in ``key`` order (a unique key), or no row past the end."""
     if n < 0:
         return rows.limit(0)
-    wanted = first_keys(rows, key, n + 1, top_k_limit=top_k_limit).where(F.col("position") == n).select(key)
+    wanted = first_keys(rows, key, n + 1).where(F.col("position") == n).select(key)
     # One key at most: the broadcast side is bounded by construction.
     return rows.join(F.broadcast(wanted), key, "left_semi")
 
@@ -207,7 +193,7 @@ def emulate_posting_draws(spark: SparkSession, data_dir: str, seed: int = 100, d
 def extract_in_key_ranges(rows: DataFrame, key: str, out_dir: str, num_ranges: int | None = None) -> DataFrame:
     """Write ``rows`` to the lake range-partitioned on ``key`` (each file one key range, sorted),
     and return the written table."""
-    n = num_ranges or rows.sparkSession.sparkContext.defaultParallelism
+    n = num_ranges or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = rows.repartitionByRange(n, key).sortWithinPartitions(key)
     return write_table(ranged, out_dir)
 

@@ -19,7 +19,7 @@ VALIDATE_SOURCE_ROWS = (
 
 TAG_COUNTS = f"""WITH {CLEANED_ROWS_CTE},
 pieces AS (
-  SELECT DISTINCT "index", unique_id, regexp_replace(piece, '^\\s+|\\s+$', '', 'g') AS tag
+  SELECT DISTINCT "index", unique_id, regexp_replace(piece, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g') AS tag
   FROM cleaned, unnest(string_split(tag_list, ',')) AS u(piece)
   WHERE tag_list IS NOT NULL
 )
@@ -40,7 +40,7 @@ GROUP BY follower_count"""
 PLACEHOLDER_COUNTS = "\nUNION ALL\n".join(
     f"""SELECT '{c}' AS "column", '{p}' AS placeholder,
   count(*) FILTER (WHERE {q(c)} = '{p}') AS exact,
-  count(*) FILTER (WHERE {q(c)} <> '{p}' AND lower(regexp_replace({q(c)}, '^\\s+|\\s+$', '', 'g')) = lower('{p.strip()}')) AS near,
+  count(*) FILTER (WHERE {q(c)} <> '{p}' AND lower(regexp_replace({q(c)}, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')) = lower('{p.strip()}')) AS near,
   count(*) FILTER (WHERE {q(c)} = '') AS empty,
   count(*) FILTER (WHERE {q(c)} IS NULL) AS nulls
 FROM pin_rows"""

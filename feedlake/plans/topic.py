@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake import schema as S
 from feedlake.functions.cleaners import clean_pins
-from feedlake.functions.codec import decode_messages as decode, parse_records, value_text
+from feedlake.functions.codec import STRICT_JSON, decode_messages as decode, is_json_object, is_one_json_value, parse_records, value_text
 from feedlake.functions.timeparts import utc_day, utc_hour
 from feedlake.operators.sequences import running_max_before
 from feedlake.session import run_folder
@@ -24,8 +24,15 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pin_messages")
 
 
-def unique_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return distinct_messages(messages(spark, data_dir))
+def unique_messages(spark: SparkSession, data_dir: str, *columns: str | Column) -> DataFrame:
+    """Each message once: all of it, or its key and ``columns``. Naming the columns keeps the others,
+    above all the value, out of the shuffle."""
+    found = messages(spark, data_dir)
+    return distinct_messages(found.select(*S.MESSAGE_KEY, *columns) if columns else found)
+
+
+def message_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return distinct_messages(messages(spark, data_dir).select(*S.MESSAGE_KEY))
 
 
 def dedupe_redelivered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -134,8 +141,9 @@ def curated_daily(recs: DataFrame) -> DataFrame:
 
 
 def write_daily_partitions(df: DataFrame, out: str) -> DataFrame:
-    """Write ``df`` partitioned by day; a rewrite replaces only the days present in ``df``."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out)
+    """Write ``df`` partitioned by day; a rewrite replaces only the days present in ``df``. Rows are dealt out by day
+    first, with a large day split over several tasks, so a day's folder has few files."""
+    df.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out)
     back = df.sparkSession.read.parquet(out)
     return back.select(*[F.col(c).cast(df.schema[c].dataType).alias(c) for c in df.columns])
 
@@ -175,18 +183,19 @@ def top_pins_by_message_count(spark: SparkSession, data_dir: str, top: int = 10)
 
 def messages_per_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition and UTC hour: messages, offset range and payload bytes."""
-    msgs = unique_messages(spark, data_dir)
+    size = F.coalesce(F.octet_length("value"), F.lit(0)).alias("size")
+    msgs = unique_messages(spark, data_dir, "timestamp", size)
     return msgs.groupBy("partition", utc_hour("timestamp").alias("hour")).agg(
         F.count(F.lit(1)).alias("messages"),
         F.min("offset").alias("min_offset"),
         F.max("offset").alias("max_offset"),
-        F.sum(F.coalesce(F.octet_length("value"), F.lit(0))).cast("bigint").alias("bytes"),
+        F.sum("size").cast("bigint").alias("bytes"),
     )
 
 
 def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages whose producer time is earlier than that of some message before them in the partition."""
-    msgs = unique_messages(spark, data_dir).select("topic", "partition", "offset", "timestamp")
+    msgs = unique_messages(spark, data_dir, "timestamp")
     with_prior = running_max_before(msgs, ["topic", "partition"], "offset", "timestamp", OFFSET_BUCKET, "_prior")
     late = with_prior.where(F.col("timestamp") < F.col("_prior"))
     lag = (F.unix_micros("_prior") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
@@ -195,7 +204,7 @@ def late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition: first and last offset, distinct offsets, missing offsets and runs of missing offsets."""
-    offsets = unique_messages(spark, data_dir).select("partition", "offset")
+    offsets = message_keys(spark, data_dir)
     per_part = offsets.groupBy("partition").agg(
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.count(F.lit(1)).alias("messages")
     )
@@ -225,16 +234,15 @@ def resume_points(commits: DataFrame) -> DataFrame:
 
 def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Messages a restarted consumer still has to read: offsets at or after each partition's resume point."""
-    msgs = unique_messages(spark, data_dir)
     points = resume_points(read_table(spark, data_dir, "consumer_commits"))
-    joined = msgs.join(F.broadcast(points), "partition", "left")
+    joined = messages(spark, data_dir).join(F.broadcast(points), "partition", "left")
     todo = joined.where(F.col("committed").isNull() | (F.col("offset") >= F.col("committed")))
-    return todo.select("topic", "partition", "offset", "timestamp", value_text("value").alias("value"))
+    return distinct_messages(todo.select("topic", "partition", "offset", "timestamp", value_text("value").alias("value")))
 
 
 def partition_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition: end offset, resume point and messages left from it."""
-    msgs = unique_messages(spark, data_dir).select("partition", "offset")
+    msgs = message_keys(spark, data_dir)
     points = resume_points(read_table(spark, data_dir, "consumer_commits"))
     joined = msgs.join(F.broadcast(points), "partition", "left")
     pending = F.col("committed").isNull() | (F.col("offset") >= F.col("committed"))
@@ -250,9 +258,13 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     the contract, and for contract fields how many objects hold it null or mistyped."""
     msgs = unique_messages(spark, data_dir)
     text = value_text("value")
-    # Every value as an array of element texts: an object is one element, an array its elements.
+    # Every value as an array of element texts: an object is one element, an array its elements. Read as
+    # VARIANT, an element that is a string keeps its quotes, so JSON inside it doesn't count as an object.
+    valid = F.when(is_one_json_value(text), text)
     elements = F.coalesce(
-        F.when(F.json_object_keys(text).isNotNull(), F.array(text)), F.from_json(text, "array<string>")
+        F.when(is_json_object(text), F.array(text)),
+        F.transform(F.from_json(valid, "array<variant>", STRICT_JSON), lambda e: F.to_json(e)),
+        F.from_json(valid, "array<string>", STRICT_JSON),
     )
     objs = msgs.select(F.explode(elements).alias("obj")).where(F.json_object_keys("obj").isNotNull())
     fields = objs.select(

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.schema import MESSAGE_KEY, MESSAGE_SCHEMA
-
 
 def replay_topic(spark: SparkSession, kafka_options: dict[str, str]) -> DataFrame:
     """The whole topic from its first offset, as a batch DataFrame (Kafka source)."""
@@ -33,11 +31,6 @@ def distinct_messages(messages: DataFrame) -> DataFrame:
     return messages.distinct()
 
 
-def distinct_message_keys(messages: DataFrame) -> DataFrame:
-    """Each (topic, partition, offset) once, keeping an arbitrary copy (for inputs without that promise)."""
-    return messages.dropDuplicates(list(MESSAGE_KEY))
-
-
 def as_messages(values: DataFrame, topic: str, value_col: str = "value") -> DataFrame:
     """Unkeyed messages for ``topic`` from a text column, in Kafka's producer columns."""
     return values.select(
@@ -54,7 +47,3 @@ def publish(messages: DataFrame, target: str | dict[str, str]) -> None:
         messages.write.format("kafka").options(**target).save()
     else:
         messages.write.mode("append").parquet(target)
-
-
-def message_columns() -> list[str]:
-    return [f.name for f in MESSAGE_SCHEMA.fields]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedlake import schema as S
-from feedlake.functions.codec import decode_messages as decode, value_text
+from feedlake.functions.codec import decode_messages as decode, is_one_json_value, value_text
 from feedlake.plans.posts import ACCEPTED_COLUMNS, conform, checked_posts
 from feedlake.plans.source_rows import PIN_TOPIC
 from feedlake.plans.topic import UPSERT_COLUMNS, UPSERT_ORDER, bad_messages, cleaned_records, upsert_candidates
@@ -19,8 +19,8 @@ from feedlake.sources import keyed_table
 from feedlake.sources.tables import stream_table
 from feedlake.sources.topic import as_messages, subscribe_topic
 
-# Producer times may run this far behind the newest message seen and must still be counted.
-LATENESS = "6 hours"
+# The hourly aggregates have no watermark: a topic read from its start jumps back in time with every
+# partition, so any bound on lateness would drop records.
 HOUR = "1 hour"
 
 
@@ -145,13 +145,12 @@ def _hourly(df: DataFrame) -> F.Column:
 
 
 def stream_category_counts_hourly(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None, kafka_options: dict[str, str] | None = None) -> DataFrame:
-    """Hourly record counts per category by message time, late messages (up to six hours) included,
+    """Hourly record counts per category by message time, however late a message is,
     kept in a keyed table that every micro-batch updates."""
     out = out_dir or run_folder(spark, "stream_category_counts_hourly")
     recs = cleaned_records(unique_message_stream(spark, data_dir, max_files_per_trigger, kafka_options), keep=("partition", "offset", "timestamp"))
     agg = (
-        recs.withWatermark("timestamp", LATENESS)
-        .groupBy(_hourly(recs).alias("w"), "category")
+        recs.groupBy(_hourly(recs).alias("w"), "category")
         .agg(F.count(F.lit(1)).alias("records"))
         .select(F.col("w.start").alias("hour"), "category", "records")
     )
@@ -170,8 +169,7 @@ def stream_hourly_top_pins(spark: SparkSession, data_dir: str, out_dir: str | No
     recs = decode(unique_message_stream(spark, data_dir, max_files_per_trigger, kafka_options), keep=("partition", "offset", "timestamp"))
     recs = recs.where(F.col("unique_id").isNotNull())
     agg = (
-        recs.withWatermark("timestamp", LATENESS)
-        .groupBy(_hourly(recs).alias("w"), "unique_id")
+        recs.groupBy(_hourly(recs).alias("w"), "unique_id")
         .agg(F.count(F.lit(1)).alias("records"))
         .select(F.col("w.start").alias("hour"), "unique_id", "records")
     )
@@ -198,8 +196,7 @@ def stream_approx_distinct_pins_hourly(spark: SparkSession, data_dir: str, out_d
     recs = decode(message_stream(spark, data_dir, max_files_per_trigger, kafka_options), keep=("partition", "offset", "timestamp"))
     recs = recs.where(F.col("unique_id").isNotNull())
     agg = (
-        recs.withWatermark("timestamp", LATENESS)
-        .groupBy(_hourly(recs).alias("w"))
+        recs.groupBy(_hourly(recs).alias("w"))
         .agg(F.hll_sketch_agg("unique_id", HLL_LG_K).alias("sketch"))
         .select(F.col("w.start").alias("hour"), "sketch")
     )
@@ -208,19 +205,21 @@ def stream_approx_distinct_pins_hourly(spark: SparkSession, data_dir: str, out_d
 
 
 def _invalid_json(text: F.Column) -> F.Column:
-    return text.isNull() | (F.try_parse_json(text).isNull() & F.json_object_keys(text).isNull())
+    return text.isNull() | ~is_one_json_value(text) | (F.try_parse_json(text).isNull() & F.json_object_keys(text).isNull())
 
 
 def stream_partition_progress(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None, kafka_options: dict[str, str] | None = None) -> DataFrame:
     """Per topic partition: distinct messages seen, last offset, latest producer time and messages
     whose value is NULL or not valid JSON, kept up to date per micro-batch."""
     out = out_dir or run_folder(spark, "stream_partition_progress")
-    msgs = unique_message_stream(spark, data_dir, max_files_per_trigger, kafka_options)
+    # Only whether a value is bad goes through the deduplication, not the value.
+    msgs = message_stream(spark, data_dir, max_files_per_trigger, kafka_options)
+    msgs = msgs.select(*S.MESSAGE_KEY, "timestamp", _invalid_json(value_text("value")).alias("bad")).dropDuplicates(list(S.MESSAGE_KEY))
     agg = msgs.groupBy("partition").agg(
         F.count(F.lit(1)).alias("messages"),
         F.max("offset").alias("last_offset"),
         F.max("timestamp").alias("latest"),
-        F.count_if(_invalid_json(value_text("value"))).alias("bad_values"),
+        F.count_if("bad").alias("bad_values"),
     )
     table = _run_aggregate(agg, out, ["partition"])
     return _or_empty(spark, table, "partition int, messages bigint, last_offset bigint, latest timestamp, bad_values bigint")
@@ -242,10 +241,19 @@ def stream_curated_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
 
 
 def stream_console_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None, kafka_options: dict[str, str] | None = None) -> DataFrame:
-    """Print newly cleaned stream rows to the console (20 per micro-batch) until the stream is
-    drained or stopped; returns the rows printed per micro-batch from the query's progress."""
+    """Print every newly cleaned stream row to the console as JSON until the stream is drained or
+    stopped; returns the number of rows printed per micro-batch."""
     out = out_dir or run_folder(spark, "stream_console_sink")
     recs = cleaned_records(unique_message_stream(spark, data_dir, max_files_per_trigger, kafka_options))
-    q = run_available(recs.writeStream.format("console").outputMode("append").option("numRows", 20), f"{out}/checkpoint")
-    progress = [(int(p["batchId"]), int(p["numInputRows"])) for p in q.recentProgress]
-    return spark.createDataFrame(progress, "batch_id bigint, input_rows bigint")
+    printed: list[tuple[int, int]] = []
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = 0
+        # Rows come to the driver a partition at a time.
+        for row in batch.select(F.to_json(F.struct("*"))).toLocalIterator():
+            print(row[0])
+            rows += 1
+        printed.append((batch_id, rows))
+
+    run_available(recs.writeStream.foreachBatch(handle), f"{out}/checkpoint")
+    return spark.createDataFrame(printed, "batch_id bigint, rows bigint")

@@ -60,3 +60,34 @@ def test_indented_json_uses_four_spaces(spark):
     text = df.select(indented_json(F.struct("title", "index", "save_location")).alias("v")).first().v
     assert text.splitlines() == ["{", '    "title": "a\\nb",', '    "index": 1,', '    "save_location": null', "}"]
     assert json.loads(text) == {"title": "a\nb", "index": 1, "save_location": None}
+
+
+@pytest.mark.parametrize(
+    "text,indexes",
+    [
+        # Text deliberately broken for the test.
+        ('{"index": 1} xyz', []),
+        ('{"index": 1}{"index": 2}', []),
+        ("{'index': 1}", []),
+        ('{"index": NaN}', []),
+        (' {"index": 1}\n', [1]),
+        ('[{"index": 1}, {"index": 2}]', [1, 2]),
+        ('[1, {"index": 2}]', [None, 2]),
+        ('["{\\"index\\": 3}", null]', [None, None]),
+        ("7", []),
+        ("[]", []),
+        (None, []),
+    ],
+)
+def test_only_valid_json_gives_records(spark, text, indexes):
+    from feedlake.functions.codec import decode_messages
+
+    messages = spark.createDataFrame([(0, 0, text)], "partition int, offset bigint, value string")
+    assert [r["index"] for r in decode_messages(messages).orderBy("element").collect()] == indexes
+
+
+@pytest.mark.parametrize("text,expected", [('{"a": 1, "a": 2}', True), ('{"a": 1} x', False), ("{'a': 1}", False), ('{"a": "x\ny"}', False), ("[]", False), ("", False), (None, False)])
+def test_is_json_object(spark, text, expected):
+    from feedlake.functions.codec import is_json_object
+
+    assert spark.createDataFrame([(text,)], "t string").select(is_json_object(F.col("t"))).first()[0] is expected

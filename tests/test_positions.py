@@ -32,14 +32,11 @@ def test_numbering_plan_has_no_single_partition_window_over_data(spark):
     assert "rangepartitioning" in plan.lower() or "checkpoint" in plan.lower() or "Scan ExistingRDD" in plan
 
 
-def test_row_at_paths_agree(spark, sf001):
+def test_row_at(spark, sf001):
     rows = spark.read.schema(SOURCE_SCHEMA).parquet(f"{sf001}/pin_rows.parquet")
-    n = rows.count()
-    for place in (0, 37, n - 1, n, n + 5):
-        small = [tuple(r) for r in row_at(rows, place).collect()]
-        large = [tuple(r) for r in row_at(rows, place, top_k_limit=0).collect()]
-        assert small == large
-        assert len(small) == (1 if place < n else 0)
+    ordered = sorted(map(tuple, rows.collect()), key=lambda r: r[rows.columns.index("index")])
+    for place in (0, 37, len(ordered) - 1, len(ordered), len(ordered) + 5):
+        assert list(map(tuple, row_at(rows, place).collect())) == ordered[place : place + 1]
 
 
 def test_draw_positions_match_the_hash_rule(spark, sf001):
@@ -50,16 +47,6 @@ def test_draw_positions_match_the_hash_rule(spark, sf001):
     assert got == expected
 
 
-def test_draw_paths_agree(spark, sf001, monkeypatch):
-    from feedlake.plans import source_rows
-
-    rows = spark.read.schema(SOURCE_SCHEMA).parquet(f"{sf001}/pin_rows.parquet")
-    small = sorted(map(tuple, posting_draws(rows, draws=3_000, positions=900).collect()))
-    monkeypatch.setattr(source_rows, "TOP_K_LIMIT", 10)
-    large = sorted(map(tuple, source_rows.posting_draws(rows, draws=3_000, positions=900).collect()))
-    assert small == large and len(small) > 0
-
-
 def test_draws_hit_rows_in_index_order(spark, sf001):
     rows = spark.read.schema(SOURCE_SCHEMA).parquet(f"{sf001}/pin_rows.parquet")
     ordered = [r["index"] for r in rows.orderBy("index").collect()]

@@ -98,3 +98,27 @@ def test_kafka_options_select_the_kafka_source(spark):
     # which shows the job reads from Kafka rather than from files.
     with pytest.raises(Exception, match="(?i)kafka"):
         streams.message_stream(spark, "/nonexistent", kafka_options={"kafka.bootstrap.servers": "localhost:1", "subscribe": "pins.raw"})
+
+
+def test_hourly_jobs_count_a_topic_stored_partition_by_partition(spark, tmp_path, sf001):
+    """Files that follow the stored row order jump back in time at each topic partition; nothing may be lost."""
+    feed = str(tmp_path / "feed")
+    rows = spark.read.parquet(f"{sf001}/pin_messages.parquet").withColumn("_row", F.monotonically_increasing_id())
+    _write_slices(rows, F.ntile(4).over(Window.orderBy("_row")), 4, f"{feed}/pin_messages.parquet")
+    recs = topic.clean_topic(spark, feed, keep=("partition", "offset", "timestamp")).withColumn("hour", F.date_trunc("hour", "timestamp"))
+
+    counts = streams.stream_category_counts_hourly(spark, feed, out_dir=str(tmp_path / "a"), max_files_per_trigger=1)
+    assert _bag(counts) == _bag(recs.groupBy("hour", "category").agg(F.count("*")))
+
+    known = recs.where("unique_id is not null")
+    top = streams.stream_hourly_top_pins(spark, feed, out_dir=str(tmp_path / "b"), max_files_per_trigger=1)
+    assert _bag(top) == _bag(streams.leaderboard(known.groupBy("hour", "unique_id").agg(F.count("*").alias("records")), 3))
+
+    distinct = dict(known.groupBy("hour").agg(F.count_distinct("unique_id")).collect())
+    found = dict(streams.stream_approx_distinct_pins_hourly(spark, feed, out_dir=str(tmp_path / "c"), max_files_per_trigger=1).collect())
+    assert found.keys() == distinct.keys() and all(abs(found[h] - n) <= 0.03 * n for h, n in distinct.items())
+
+
+def test_console_prints_every_row(spark, split_feed, tmp_path, capsys):
+    shown = streams.stream_console_sink(spark, split_feed, out_dir=str(tmp_path), max_files_per_trigger=2).collect()
+    assert len(capsys.readouterr().out.splitlines()) == sum(r.rows for r in shown) == topic.clean_topic(spark, split_feed).count()
