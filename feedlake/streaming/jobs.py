@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -121,23 +119,17 @@ def stream_validate_posts(spark: SparkSession, data_dir: str, out_dir: str | Non
     return spark.read.parquet(f"{out}/accepted").select(*ACCEPTED_COLUMNS)
 
 
-def _merge_updates(table: str, key: list[str]) -> Callable[[DataFrame, int], None]:
-    """foreachBatch handler: merge a batch of updated aggregate rows into a keyed table; rows of
-    later batches win, and batch ``b`` always writes snapshot ``b + 1`` from the one before."""
+def _run_aggregate(agg: DataFrame, out: str, key: list[str]) -> DataFrame:
+    """Run a streaming aggregate into a keyed table and return its current rows. Each micro-batch writes only the rows
+    it updated; those of later batches win."""
+    table, order = f"{out}/table", ["_batch"]
+    stamped = lambda batch, batch_id: batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.merge(table, batch.withColumn("_batch", F.lit(batch_id).cast("bigint")), key, ["_batch"], version=batch_id + 1)
+        keyed_table.write_changes(table, stamped(batch, batch_id), key, order, version=batch_id + 1)
 
-    return handle
-
-
-def _run_aggregate(agg: DataFrame, out: str, key: list[str]) -> DataFrame:
-    run_available(agg.writeStream.outputMode("update").foreachBatch(_merge_updates(f"{out}/table", key)), f"{out}/checkpoint")
-    spark = agg.sparkSession
-    vs = keyed_table.versions(spark, f"{out}/table")
-    if not vs:
-        return None
-    return spark.read.parquet(keyed_table.snapshot_path(f"{out}/table", vs[-1])).drop("_batch")
+    run_available(agg.writeStream.outputMode("update").foreachBatch(handle), f"{out}/checkpoint")
+    return keyed_table.read_current(agg.sparkSession, table, stamped(agg, 0).schema, key, order).drop("_batch")
 
 
 def _hourly(df: DataFrame) -> F.Column:
@@ -154,12 +146,7 @@ def stream_category_counts_hourly(spark: SparkSession, data_dir: str, out_dir: s
         .agg(F.count(F.lit(1)).alias("records"))
         .select(F.col("w.start").alias("hour"), "category", "records")
     )
-    table = _run_aggregate(agg, out, ["hour", "category"])
-    return _or_empty(spark, table, "hour timestamp, category string, records bigint")
-
-
-def _or_empty(spark: SparkSession, df: DataFrame | None, ddl: str) -> DataFrame:
-    return df if df is not None else spark.createDataFrame([], ddl)
+    return _run_aggregate(agg, out, ["hour", "category"])
 
 
 def stream_hourly_top_pins(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None, kafka_options: dict[str, str] | None = None, top: int = 3) -> DataFrame:
@@ -173,7 +160,7 @@ def stream_hourly_top_pins(spark: SparkSession, data_dir: str, out_dir: str | No
         .agg(F.count(F.lit(1)).alias("records"))
         .select(F.col("w.start").alias("hour"), "unique_id", "records")
     )
-    counts = _or_empty(spark, _run_aggregate(agg, out, ["hour", "unique_id"]), "hour timestamp, unique_id string, records bigint")
+    counts = _run_aggregate(agg, out, ["hour", "unique_id"])
     return leaderboard(counts, top)
 
 
@@ -200,7 +187,7 @@ def stream_approx_distinct_pins_hourly(spark: SparkSession, data_dir: str, out_d
         .agg(F.hll_sketch_agg("unique_id", HLL_LG_K).alias("sketch"))
         .select(F.col("w.start").alias("hour"), "sketch")
     )
-    table = _or_empty(spark, _run_aggregate(agg, out, ["hour"]), "hour timestamp, sketch binary")
+    table = _run_aggregate(agg, out, ["hour"])
     return table.select("hour", F.hll_sketch_estimate("sketch").alias("pins"))
 
 
@@ -221,8 +208,7 @@ def stream_partition_progress(spark: SparkSession, data_dir: str, out_dir: str |
         F.max("timestamp").alias("latest"),
         F.count_if("bad").alias("bad_values"),
     )
-    table = _run_aggregate(agg, out, ["partition"])
-    return _or_empty(spark, table, "partition int, messages bigint, last_offset bigint, latest timestamp, bad_values bigint")
+    return _run_aggregate(agg, out, ["partition"])
 
 
 def stream_curated_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None, kafka_options: dict[str, str] | None = None) -> DataFrame:
@@ -233,10 +219,10 @@ def stream_curated_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
     table = f"{out}/table"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.merge(table, upsert_candidates(batch), ["unique_id"], UPSERT_ORDER, version=batch_id + 1)
+        keyed_table.write_changes(table, upsert_candidates(batch), ["unique_id"], UPSERT_ORDER, version=batch_id + 1)
 
     run_available(recs.writeStream.foreachBatch(handle), f"{out}/checkpoint")
-    current = keyed_table.read_current(spark, table, upsert_candidates(recs).schema)
+    current = keyed_table.read_current(spark, table, upsert_candidates(recs).schema, ["unique_id"], UPSERT_ORDER)
     return current.select(*UPSERT_COLUMNS)
 
 
