@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlake.plans import archive, insights, posts, source_rows, topic
+from feedlake.plans import archive, end_to_end, insights, lifecycle, posts, search, source_rows, topic
 from feedlake.streaming import jobs as streams
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -63,6 +63,15 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "duplicate_pin_groups": insights.duplicate_pin_groups,
     "near_duplicate_pins": insights.near_duplicate_pins,
     "category_classifier": insights.category_classifier,
+    "archive_daily_refresh": archive.archive_daily_refresh,
+    "archive_recover_lost_records": archive.archive_recover_lost_records,
+    "feed_end_to_end": end_to_end.feed_end_to_end,
+    "pin_lifecycle": lifecycle.pin_lifecycle,
+    "post_to_topic_latency": lifecycle.post_to_topic_latency,
+    "pin_version_history": lifecycle.pin_version_history,
+    "pin_search_index": search.pin_search_index,
+    "tag_association_rules": search.tag_association_rules,
+    "repair_bad_messages": topic.repair_bad_messages,
     "stream_clean_topic": streams.stream_clean_topic,
     "stream_dedupe_messages": streams.stream_dedupe_messages,
     "stream_archive_topic": streams.stream_archive_topic,

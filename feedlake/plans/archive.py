@@ -3,15 +3,20 @@ and the topic replay that feeds it."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlake import schema as S
 from feedlake.functions.cleaners import clean_pins, follower_count
 from feedlake.functions.codec import indented_json, is_json_object
+from feedlake.functions.timeparts import utc_day
+from feedlake.operators.latest import latest_per_key
 from feedlake.operators.numbering import number_rows
-from feedlake.plans.topic import decode_messages
-from feedlake.session import run_folder
+from feedlake.plans.topic import decode_messages, write_daily_partitions
+from feedlake.session import ensure_checkpoint_dir, run_folder
 from feedlake.sources import keyed_table
 from feedlake.sources.archive import bucket_state, write_objects
 from feedlake.sources.tables import read_table, write_table
@@ -70,10 +75,10 @@ def archive_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def parse_objects(objects: DataFrame) -> DataFrame:
-    """(object_key, body) objects holding one JSON object, parsed by field name into record types."""
+def parse_objects(objects: DataFrame, keep: tuple[str, ...] = ("object_key",)) -> DataFrame:
+    """Objects whose body is one JSON object: the ``keep`` columns and the record, parsed by field name."""
     readable = objects.where(is_json_object(F.col("body")))
-    return readable.select("object_key", F.from_json("body", S.PIN_SCHEMA).alias("r")).select("object_key", "r.*")
+    return readable.select(*keep, F.from_json("body", S.PIN_SCHEMA).alias("r")).select(*keep, "r.*")
 
 
 def clean_archive(objects: DataFrame, quarantine_dir: str) -> DataFrame:
@@ -117,3 +122,84 @@ def archive_topic_to_objects(spark: SparkSession, data_dir: str, out_dir: str |
     written = write_objects(records.select("object_key", indented_json().alias("content")), f"{out}/bucket")
     written.write.mode("overwrite").parquet(f"{out}/manifest")
     return records
+
+
+REFRESH_ORDER = ["uploaded_at", "upload_id"]
+
+
+def refresh_archive_table(writes: DataFrame, out: str) -> DataFrame:
+    """Clean the objects written on one or more days, merge them into the curated table at ``out`` and log each day.
+
+    A day's latest write of an object counts; if it is not one JSON object, the object leaves the table. Days must be
+    given in order over successive calls; repeating the last call leaves the table as it is. Returns the log rows of
+    these days. ``refreshed_archive_table`` reads the table.
+    """
+    spark, table = writes.sparkSession, f"{out}/table"
+    matching = writes.where(F.col("object_key").rlike(ARCHIVE_GLOB)).withColumn("day", utc_day("uploaded_at"))
+    daily = latest_per_key(matching.select("object_key", "day", *REFRESH_ORDER, "body"), ["object_key", "day"], REFRESH_ORDER)
+    daily = write_table(daily.withColumn("readable", is_json_object(F.col("body"))), f"{out}/batches/{uuid.uuid4().hex}")
+    daily.where("not readable").write.mode("append").parquet(f"{out}/quarantine")
+
+    record = F.from_json(F.when(F.col("readable"), F.col("body")), S.PIN_SCHEMA)
+    parsed = daily.select("object_key", *REFRESH_ORDER, "readable", record.alias("r")).select("object_key", *REFRESH_ORDER, "readable", "r.*")
+    updates = clean_pins(parsed).select("object_key", *REFRESH_ORDER, "readable", *S.CURATED_COLUMNS)
+
+    before = keyed_table.read_current(spark, table, updates.schema, ["object_key"], REFRESH_ORDER).where("readable")
+    rows_before = before.count()
+    known = daily.join(before.select("object_key", F.lit(True).alias("stored")), "object_key", "left")
+    had = F.coalesce(F.lag("readable").over(Window.partitionBy("object_key").orderBy("day")), F.col("stored"), F.lit(False))
+    runs = known.withColumn("had", had).groupBy("day").agg(
+        F.count("*").alias("objects"),
+        F.count_if(F.col("readable") & ~F.col("had")).alias("inserted"),
+        F.count_if(F.col("readable") & F.col("had")).alias("replaced"),
+        F.count_if(~F.col("readable")).alias("unreadable"),
+        F.count_if(~F.col("readable") & F.col("had")).alias("removed"),
+    )
+    # One row per day: the running total is a small window.
+    total = F.sum(F.col("inserted") - F.col("removed")).over(Window.orderBy("day")) + rows_before
+    log = write_daily_partitions(runs.withColumn("total", total), f"{out}/runs")
+    keyed_table.write_changes(table, updates, ["object_key"], REFRESH_ORDER)
+    return log
+
+
+def refreshed_archive_table(spark: SparkSession, out: str) -> DataFrame:
+    """The curated table that ``refresh_archive_table`` keeps: one cleaned row per readable object."""
+    record = T.StructType([f for name in S.CURATED_COLUMNS for f in S.CLEAN_SCHEMA if f.name == name])
+    schema = T.StructType([f for name in ("object_key", *REFRESH_ORDER) for f in S.UPLOAD_SCHEMA if f.name == name])
+    schema = T.StructType([*schema, T.StructField("readable", T.BooleanType()), *record])
+    current = keyed_table.read_current(spark, f"{out}/table", schema, ["object_key"], REFRESH_ORDER)
+    return current.where("readable").select("object_key", *S.CURATED_COLUMNS)
+
+
+def archive_daily_refresh(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Refresh the curated archive table with every day of the write log: one log row per day, with the objects
+    written, inserted, replaced, unreadable and removed, and the table's size after it."""
+    return refresh_archive_table(uploads(spark, data_dir), out_dir or run_folder(spark, "archive_daily_refresh"))
+
+
+def lost_records(log: DataFrame) -> DataFrame:
+    """Records that some write held but no object of the bucket holds any more, each with its first write's body."""
+    body = F.col("body")
+    # A body with a repeated key has no canonical form and stands for itself.
+    record = F.sha2(F.coalesce(canonical_record(body), F.when(is_json_object(body), body)), 256)
+    ensure_checkpoint_dir(log.sparkSession)
+    held = log.select("object_key", *REFRESH_ORDER, record.alias("record")).checkpoint()
+    surviving = bucket_state(held).select("record").where("record is not null").distinct()
+    per_record = held.where("record is not null").groupBy("record").agg(
+        F.min("upload_id").alias("first_upload_id"), F.count("*").alias("writes"), F.max("uploaded_at").alias("last_at")
+    )
+    lost = per_record.join(surviving, "record", "left_anti").drop("record")
+    first = lost.join(log.select(F.col("upload_id").alias("first_upload_id"), "body"), "first_upload_id")
+    unique_id = F.from_json("body", S.PIN_SCHEMA)["unique_id"]
+    return first.select("first_upload_id", unique_id.alias("unique_id"), "writes", "last_at", "body")
+
+
+def archive_recover_lost_records(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find archived records that restarted consumers overwrote and write each back as an object of its own.
+    The new names match ``consumer*.json``, hold this run's id and so are unused, and no consumer writes to them."""
+    out = out_dir or run_folder(spark, "archive_recover_lost_records")
+    lost = write_table(lost_records(uploads(spark, data_dir)), f"{out}/lost")
+    name = F.concat(F.lit(f"consumer-recovered-{uuid.uuid4().hex}-"), F.col("first_upload_id"), F.lit(".json"))
+    objects = lost.select(name.alias("object_key"), F.col("body").alias("content"))
+    write_objects(objects, f"{out}/bucket").write.mode("overwrite").parquet(f"{out}/manifest")
+    return lost

@@ -13,9 +13,7 @@ from feedlake.functions.codec import ascii_json
 from feedlake.operators.numbering import number_rows
 from feedlake.session import run_folder
 from feedlake.sources.tables import read_table, write_table
-from feedlake.sources.topic import as_messages, publish
-
-PIN_TOPIC = "pins.raw"
+from feedlake.sources.topic import PIN_TOPIC, as_messages, publish
 
 
 def source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,13 +68,15 @@ def _trimmed(c: F.Column) -> F.Column:
     return F.regexp_replace(c, r"(?U)\A\s+|\s+\z", "")
 
 
+def distinct_tags(tag_list: F.Column) -> F.Column:
+    """The distinct tags of a comma-separated list, without the white space around them."""
+    return F.array_distinct(F.filter(F.transform(F.split(tag_list, ","), _trimmed), lambda t: t != F.lit("")))
+
+
 def tag_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tag of the cleaned tag lists: rows carrying it and distinct pins among them."""
     rows = clean_rows(source_rows(spark, data_dir)).where(F.col("tag_list").isNotNull())
-    tags = F.array_distinct(
-        F.filter(F.transform(F.split(F.col("tag_list"), ","), _trimmed), lambda t: t != F.lit(""))
-    )
-    exploded = rows.select("unique_id", F.explode(tags).alias("tag"))
+    exploded = rows.select("unique_id", F.explode(distinct_tags(F.col("tag_list"))).alias("tag"))
     return exploded.groupBy("tag").agg(F.count(F.lit(1)).alias("rows"), F.count_distinct("unique_id").alias("pins"))
 
 

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedlake import schema as S
 from feedlake.functions.cleaners import clean_pins
-from feedlake.functions.codec import STRICT_JSON, decode_messages as decode, is_json_object, is_one_json_value, parse_records, value_text
+from feedlake.functions.codec import STRICT_JSON, ascii_json, decode_messages as decode, is_json_object, is_one_json_value, parse_records, value_text
 from feedlake.functions.timeparts import utc_day, utc_hour
 from feedlake.operators.sequences import running_max_before
 from feedlake.session import run_folder
 from feedlake.sources import keyed_table
 from feedlake.sources.tables import read_table, write_table
-from feedlake.sources.topic import distinct_messages
+from feedlake.sources.topic import PIN_TOPIC, as_messages, distinct_messages, publish
 
 DECODED_KEEP = ("partition", "offset")
 # Offsets per bucket when a per-partition scan is split into parallel pieces.
@@ -65,22 +66,24 @@ def batch_clean_topic(spark: SparkSession, data_dir: str, out_dir: str | None =
     return write_table(clean_topic(spark, data_dir), out)
 
 
+def has_gap(record: Column) -> Column:
+    """True when a record is NULL or lacks one of the contract's fields."""
+    return record.isNull() | F.greatest(*[record[f].isNull().cast("int") for f in S.PIN_FIELDS]).cast("boolean")
+
+
 def bad_messages(msgs: DataFrame) -> DataFrame:
     """Messages that give no record, or a record with a NULL field as decoded, with their record count."""
     flagged = msgs.select(
         "partition", "offset", "timestamp", value_text("value").alias("value"), parse_records(value_text("value")).alias("_recs")
     )
 
-    def incomplete(r):
-        return r.isNull() | F.greatest(*[r[f].isNull().cast("int") for f in S.PIN_FIELDS]).cast("boolean")
-
     flagged = flagged.select(
         "partition",
         "offset",
         "timestamp",
         "value",
         F.when(F.col("_recs").isNull(), F.lit(0)).otherwise(F.size("_recs")).cast("int").alias("records"),
-        F.coalesce(F.exists("_recs", incomplete), F.lit(False)).alias("_incomplete"),
+        F.coalesce(F.exists("_recs", has_gap), F.lit(False)).alias("_incomplete"),
     )
     return flagged.where((F.col("records") == 0) | F.col("_incomplete")).drop("_incomplete")
 
@@ -91,6 +94,33 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str, quarantine_dir:
     return write_table(bad_messages(unique_messages(spark, data_dir)), out)
 
 
+# Fields of old or damaged producers, by the contract field whose value they hold.
+MENDED_FROM = {"is_image_or_video": "is_img_or_video", "index": "index_raw"}
+
+
+def mended_records(text: Column) -> Column:
+    """The records of a message as an array: each with ``was_incomplete``, and its missing fields filled from
+    ``MENDED_FROM``."""
+    wider = T.StructType([*S.PIN_SCHEMA, *[T.StructField(old, S.PIN_SCHEMA[f].dataType) for f, old in MENDED_FROM.items()]])
+    value = lambda r, f: F.coalesce(r[f], r[MENDED_FROM[f]]) if f in MENDED_FROM else r[f]
+    mend = lambda r: F.struct(has_gap(r).alias("was_incomplete"), *[value(r, f).alias(f) for f in S.PIN_FIELDS])
+    return F.transform(parse_records(text, wider), mend)
+
+
+def repair_bad_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Mend the incomplete records of quarantined messages, publish those that are now complete, and keep the messages
+    that hold a record beyond mending, or none, in the quarantine."""
+    out = out_dir or run_folder(spark, "repair_bad_messages")
+    bad = quarantine_bad_messages(spark, data_dir, f"{out}/bad")
+    read = bad.withColumn("mended", mended_records(F.col("value")))
+    hopeless = F.coalesce(F.size("mended") == 0, F.lit(True)) | F.exists("mended", has_gap)
+    read.where(hopeless).select(bad.columns).write.mode("overwrite").parquet(f"{out}/quarantine")
+    records = read.select("partition", "offset", F.posexplode("mended").alias("element", "r")).where(F.col("r.was_incomplete") & ~has_gap(F.col("r")))
+    mended = write_table(records.select("partition", "offset", "element", *[f"r.{f}" for f in S.PIN_FIELDS]), f"{out}/mended")
+    publish(as_messages(mended.select(ascii_json().alias("value")), PIN_TOPIC), f"{out}/topic")
+    return mended
+
+
 def category_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category of the cleaned records: records, distinct pins, videos and largest follower count."""
     recs = clean_topic(spark, data_dir)

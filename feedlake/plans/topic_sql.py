@@ -143,3 +143,16 @@ current AS (
 src AS (SELECT "index", unique_id, {follower_count_sql('follower_count')} AS source_followers FROM pin_rows WHERE unique_id IS NOT NULL)
 SELECT s."index", s.unique_id, s.source_followers, c.topic_followers
 FROM src s JOIN current c USING (unique_id) WHERE s.source_followers IS DISTINCT FROM c.topic_followers"""
+
+# Records with their missing fields taken from an old producer's field names.
+_MENDED = {
+    "is_image_or_video": "coalesce(is_image_or_video, json_extract_string(j, '$.is_img_or_video')) AS is_image_or_video",
+    "index": "coalesce(\"index\", CASE WHEN json_type(j, '$.index_raw') IN ('UBIGINT', 'BIGINT') THEN TRY_CAST(json_extract(j, '$.index_raw') AS BIGINT) END) AS \"index\"",
+}
+REPAIR_BAD_MESSAGES = f"""WITH {MESSAGE_RECORDS_CTE},
+mended AS (
+  SELECT r."partition", r."offset", r.element, {', '.join(_MENDED.get(f, q(f)) for f in S.PIN_FIELDS)}
+  FROM recs r JOIN elems e ON r."partition" = e."partition" AND r."offset" = e."offset" AND r.element = e.element
+  WHERE {_ANY_NULL}
+)
+SELECT * FROM mended WHERE NOT ({_ANY_NULL})"""

@@ -129,10 +129,21 @@ COMMIT_SCHEMA = T.StructType(
     ]
 )
 
+# Reads of single source rows, which say when a row was seen in the source table.
+READ_SCHEMA = T.StructType(
+    [
+        T.StructField("read_id", T.LongType(), True),
+        T.StructField("read_at", T.TimestampType(), True),
+        T.StructField("index", T.LongType(), True),
+        T.StructField("unique_id", T.StringType(), True),
+    ]
+)
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "pin_rows": SOURCE_SCHEMA,
     "pin_posts": POST_SCHEMA,
     "pin_messages": MESSAGE_SCHEMA,
     "archive_uploads": UPLOAD_SCHEMA,
     "consumer_commits": COMMIT_SCHEMA,
+    "source_reads": READ_SCHEMA,
 }

@@ -10,6 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The topic that carries pin records.
+PIN_TOPIC = "pins.raw"
+
 
 def replay_topic(spark: SparkSession, kafka_options: dict[str, str]) -> DataFrame:
     """The whole topic from its first offset, as a batch DataFrame (Kafka source)."""

@@ -9,13 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from feedlake import schema as S
 from feedlake.functions.codec import decode_messages as decode, is_one_json_value, value_text
 from feedlake.plans.posts import ACCEPTED_COLUMNS, conform, checked_posts
-from feedlake.plans.source_rows import PIN_TOPIC
 from feedlake.plans.topic import UPSERT_COLUMNS, UPSERT_ORDER, bad_messages, cleaned_records, upsert_candidates
 from feedlake.functions.codec import ascii_json
 from feedlake.session import run_folder
 from feedlake.sources import keyed_table
 from feedlake.sources.tables import stream_table
-from feedlake.sources.topic import as_messages, subscribe_topic
+from feedlake.sources.topic import PIN_TOPIC, as_messages, subscribe_topic
 
 # The hourly aggregates have no watermark: a topic read from its start jumps back in time with every
 # partition, so any bound on lateness would drop records.

@@ -9,7 +9,7 @@ from collections import Counter
 
 import duckdb
 
-FEED_TABLES = ("pin_rows", "pin_posts", "pin_messages", "archive_uploads", "consumer_commits")
+FEED_TABLES = ("pin_rows", "pin_posts", "pin_messages", "archive_uploads", "consumer_commits", "source_reads")
 
 
 def duck_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
