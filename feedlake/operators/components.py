@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedlake.operators.hot_keys import join_per_key
 from feedlake.session import ensure_checkpoint_dir
 
 
@@ -24,14 +25,14 @@ def connected_components(edges: DataFrame, node: str = "node", key: str = "key")
     labels = links.select("n").distinct().withColumn("label", F.col("n"))
     while True:
         key_labels = links.join(labels, "n").groupBy("k").agg(F.min("label").alias("klabel"))
-        proposed = links.join(key_labels, "k").groupBy("n").agg(F.min("klabel").alias("new"))
+        proposed = join_per_key(links, key_labels, ["k"], by=["n"]).groupBy("n").agg(F.min("klabel").alias("new"))
         step = labels.join(proposed, "n", "left").select(
             "n", F.least(F.col("label"), F.coalesce(F.col("new"), F.col("label"))).alias("label")
         )
         # Pointer jumping: a node also takes its label's label, which is never larger and lies in
         # the same component, so a long chain settles in logarithmic rather than linear rounds.
-        parent = step.select(F.col("n").alias("p"), F.col("label").alias("plabel"))
-        jumped = step.join(parent, step["label"] == parent["p"], "left").select(
+        parent = step.select(F.col("n").alias("label"), F.col("label").alias("plabel"))
+        jumped = join_per_key(step, parent, ["label"], by=["n"], how="left").select(
             "n", F.least(F.col("label"), F.coalesce(F.col("plabel"), F.col("label"))).alias("label")
         )
         old = labels.select("n", F.col("label").alias("_old"))

@@ -18,7 +18,7 @@ from feedlake.operators.numbering import number_rows
 from feedlake.plans.topic import decode_messages, write_daily_partitions
 from feedlake.session import ensure_checkpoint_dir, run_folder
 from feedlake.sources import keyed_table
-from feedlake.sources.archive import bucket_state, write_objects
+from feedlake.sources.archive import bucket_state, read_objects, write_objects
 from feedlake.sources.tables import read_table, write_table
 
 # Object names the archiving consumer writes: consumer<i>.json at the top level of the bucket.
@@ -88,19 +88,25 @@ def clean_archive(objects: DataFrame, quarantine_dir: str) -> DataFrame:
     return recs.select("object_key", *S.CURATED_COLUMNS)
 
 
-def batch_clean_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Batch job over the latest consumer*.json objects of the bucket: clean seven fields, keep the
-    curated columns and write them as a table."""
+def stored_objects(spark: SparkSession, data_dir: str, bucket: str | None, pattern: str = "*") -> DataFrame:
+    """object_key and body of every object: those in ``bucket`` that fit ``pattern``, or as the write log leaves them."""
+    if bucket:
+        return read_objects(spark, bucket, pattern, recursive=True)
+    return bucket_state(uploads(spark, data_dir)).select("object_key", "body")
+
+
+def batch_clean_archive(spark: SparkSession, data_dir: str, out_dir: str | None = None, bucket: str | None = None) -> DataFrame:
+    """Batch job over the consumer*.json objects of the archive: clean seven fields, keep the curated columns and write
+    them as a table. Reads the objects in ``bucket``, for example s3a://archive, or else rebuilds them from the write log."""
     out = out_dir or run_folder(spark, "batch_clean_archive")
-    state = bucket_state(uploads(spark, data_dir)).where(F.col("object_key").rlike(ARCHIVE_GLOB))
-    curated = clean_archive(state.select("object_key", "body"), f"{out}/quarantine")
+    objects = stored_objects(spark, data_dir, bucket, "consumer*.json")
+    curated = clean_archive(objects.where(F.col("object_key").rlike(ARCHIVE_GLOB)), f"{out}/quarantine")
     return write_table(curated, f"{out}/curated")
 
 
-def batch_followers_all_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every object of the bucket, whatever its name: the parsed follower count of its record."""
-    state = bucket_state(uploads(spark, data_dir)).select("object_key", "body")
-    return parse_objects(state).select("object_key", follower_count("follower_count").alias("follower_count"))
+def batch_followers_all_objects(spark: SparkSession, data_dir: str, bucket: str | None = None) -> DataFrame:
+    """Every object of the archive (or of ``bucket``), whatever its name: the parsed follower count of its record."""
+    return parse_objects(stored_objects(spark, data_dir, bucket)).select("object_key", follower_count("follower_count").alias("follower_count"))
 
 
 ARCHIVE_RECORD_COLUMNS = ("object_key", "partition", "offset", "element") + S.PIN_FIELDS

@@ -12,6 +12,7 @@ from feedlake.functions.cleaners import clean_pins, follower_count, project_cura
 from feedlake.functions.codec import ascii_json
 from feedlake.operators.numbering import number_rows
 from feedlake.session import run_folder
+from feedlake.sources.jdbc import read_in_ranges
 from feedlake.sources.tables import read_table, write_table
 from feedlake.sources.topic import PIN_TOPIC, as_messages, publish
 
@@ -198,9 +199,17 @@ def extract_in_key_ranges(rows: DataFrame, key: str, out_dir: str, num_ranges: i
     return write_table(ranged, out_dir)
 
 
-def source_extract_full(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The whole source table, every row and column unchanged, written to the lake in key ranges."""
-    return extract_in_key_ranges(source_rows(spark, data_dir), "index", out_dir or run_folder(spark, "source_extract_full"))
+def source_extract_full(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, jdbc_url: str | None = None, table: str = "pin_rows",
+    properties: dict[str, str] | None = None,
+) -> DataFrame:
+    """The whole source table, every row and column unchanged, written to the lake in key ranges. With ``jdbc_url`` it is
+    read from that database, by one range query for each shuffle partition."""
+    out = out_dir or run_folder(spark, "source_extract_full")
+    if jdbc_url:
+        ranges = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return write_table(read_in_ranges(spark, jdbc_url, table, "index", ranges, properties), out)
+    return extract_in_key_ranges(source_rows(spark, data_dir), "index", out)
 
 
 def publish_rows(rows: DataFrame, target: str | dict[str, str], topic: str = PIN_TOPIC) -> DataFrame:
@@ -218,8 +227,9 @@ def publish_source_records(spark: SparkSession, data_dir: str, target: str | Non
     return values
 
 
-def custom_rule_udf(spark: SparkSession, data_dir: str, rule=None, column: str = "follower_count", return_type: str = "bigint") -> DataFrame:
-    """Apply a caller-supplied typed Python function to one column of the source rows.
+def custom_rule_udf(spark: SparkSession, data_dir: str, rule=None, column: str = "follower_count", return_type: str = "bigint", vectorized: bool = False) -> DataFrame:
+    """Apply a caller-supplied typed Python function to one column of the source rows. A ``vectorized`` rule takes and
+    returns pandas Series.
 
     By default the rule is the follower-count parser written in plain Python, so its
     output can be checked against the native cleaner: index, the raw text and the value.
@@ -227,4 +237,4 @@ def custom_rule_udf(spark: SparkSession, data_dir: str, rule=None, column: str =
     from feedlake.functions.rules import apply_rule, parse_follower_text
 
     rows = source_rows(spark, data_dir).select("index", column)
-    return apply_rule(rows, column, rule or parse_follower_text, return_type, output="value")
+    return apply_rule(rows, column, rule or parse_follower_text, return_type, output="value", vectorized=vectorized)

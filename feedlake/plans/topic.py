@@ -13,8 +13,8 @@ from feedlake.functions.timeparts import utc_day, utc_hour
 from feedlake.operators.sequences import running_max_before
 from feedlake.session import run_folder
 from feedlake.sources import keyed_table
-from feedlake.sources.tables import read_table, write_table
-from feedlake.sources.topic import PIN_TOPIC, as_messages, distinct_messages, publish
+from feedlake.sources.tables import read_table, table_path, write_table
+from feedlake.sources.topic import PIN_TOPIC, as_messages, distinct_messages, publish, replay_topic
 
 DECODED_KEEP = ("partition", "offset")
 # Offsets per bucket when a per-partition scan is split into parallel pieces.
@@ -25,6 +25,11 @@ def messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "pin_messages")
 
 
+def land_topic(spark: SparkSession, kafka_options: dict[str, str], data_dir: str) -> None:
+    """Replay a Kafka topic from its first offset into ``data_dir``, where every topic job reads it."""
+    replay_topic(spark, kafka_options).write.parquet(table_path(data_dir, "pin_messages"))
+
+
 def unique_messages(spark: SparkSession, data_dir: str, *columns: str | Column) -> DataFrame:
     """Each message once: all of it, or its key and ``columns``. Naming the columns keeps the others,
     above all the value, out of the shuffle."""
@@ -60,10 +65,14 @@ def clean_topic(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = DECO
     return cleaned_records(unique_messages(spark, data_dir), keep)
 
 
-def batch_clean_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Replay the whole topic, decode and clean every record, and write the records as a table."""
+def batch_clean_topic(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, kafka_options: dict[str, str] | None = None
+) -> DataFrame:
+    """Replay the whole topic, decode and clean every record, and write the records as a table.
+    With ``kafka_options`` the topic is read from Kafka, else from the message table."""
     out = out_dir or run_folder(spark, "batch_clean_topic")
-    return write_table(clean_topic(spark, data_dir), out)
+    found = distinct_messages(replay_topic(spark, kafka_options)) if kafka_options else unique_messages(spark, data_dir)
+    return write_table(cleaned_records(found), out)
 
 
 def has_gap(record: Column) -> Column:

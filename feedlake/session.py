@@ -1,13 +1,14 @@
 """Where jobs put the tables, checkpoints and quarantines they write.
 
 Every job run writes under a fresh folder inside the cluster's shared checkpoint
-folder (``spark.checkpoint.dir``). When a session names none, the SQL warehouse
-folder is used instead, which on a cluster is shared storage as well.
+folder (``spark.checkpoint.dir``). In local mode, a session that names none uses its
+SQL warehouse folder.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -17,6 +18,8 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by the session for checkpoints and job output."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = spark.conf.get("spark.sql.warehouse.dir")
     return root.rstrip("/")
 

@@ -14,7 +14,7 @@ from feedlake.functions.codec import ascii_json
 from feedlake.session import run_folder
 from feedlake.sources import keyed_table
 from feedlake.sources.tables import stream_table
-from feedlake.sources.topic import PIN_TOPIC, as_messages, subscribe_topic
+from feedlake.sources.topic import PIN_TOPIC, as_messages, publish, subscribe_topic
 
 # The hourly aggregates have no watermark: a topic read from its start jumps back in time with every
 # partition, so any bound on lateness would drop records.
@@ -39,9 +39,16 @@ def unique_message_stream(
     return message_stream(spark, data_dir, max_files_per_trigger, kafka_options).dropDuplicates(list(S.MESSAGE_KEY))
 
 
-def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> StreamingQuery:
-    """Start the query on everything available now, wait for it to finish and surface any failure."""
-    w = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True)
+# Session setting: how often a stream looks for new data, such as "1 minute". Unset, it ends with the data at hand.
+TRIGGER = "spark.feedlake.trigger"
+
+
+def run_stream(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> StreamingQuery:
+    """Run the query on everything available now, or until it is stopped if the session sets ``TRIGGER``. Surfaces any
+    failure."""
+    every = SparkSession.active().conf.get(TRIGGER, None)
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    w = writer.option("checkpointLocation", checkpoint).trigger(**trigger)
     q = w.start(path) if path else w.start()
     q.awaitTermination()
     if q.exception() is not None:
@@ -51,7 +58,7 @@ def run_available(writer: DataStreamWriter, checkpoint: str, path: str | None =
 
 def _append_files(df: DataFrame, out: str, fmt: str = "parquet", options: dict[str, str] | None = None) -> None:
     writer = df.writeStream.format(fmt).outputMode("append").options(**(options or {}))
-    run_available(writer, f"{out}/checkpoint", f"{out}/sink")
+    run_stream(writer, f"{out}/checkpoint", f"{out}/sink")
 
 
 def stream_clean_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None, kafka_options: dict[str, str] | None = None) -> DataFrame:
@@ -95,10 +102,11 @@ def _per_batch_folder(root: str, batch_id: int) -> str:
     return f"{root}/batch={batch_id}"
 
 
-def stream_validate_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_validate_posts(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None, kafka_target: dict[str, str] | None = None) -> DataFrame:
     """Validate posts as they arrive: accepted records to the accepted sink and the topic, rejects
     with their reason to a quarantine. Each micro-batch overwrites its own folders, so a retried
-    batch replaces its earlier attempt."""
+    batch replaces its earlier attempt. With ``kafka_target`` (producer options) the records go to a Kafka topic, where
+    a retried batch is published again."""
     out = out_dir or run_folder(spark, "stream_validate_posts")
     stream = stream_table(spark, data_dir, "pin_posts", max_files_per_trigger)
 
@@ -106,15 +114,17 @@ def stream_validate_posts(spark: SparkSession, data_dir: str, out_dir: str | Non
         checked = checked_posts(batch).persist()
         accepted = conform(checked)
         accepted.write.mode("overwrite").parquet(_per_batch_folder(f"{out}/accepted", batch_id))
-        as_messages(accepted.select(ascii_json().alias("value")), PIN_TOPIC).write.mode("overwrite").parquet(
-            _per_batch_folder(f"{out}/topic", batch_id)
-        )
+        records = as_messages(accepted.select(ascii_json().alias("value")), PIN_TOPIC)
+        if kafka_target:
+            publish(records, kafka_target)
+        else:
+            records.write.mode("overwrite").parquet(_per_batch_folder(f"{out}/topic", batch_id))
         checked.where(~F.col("accepted")).select("post_id", "received_at", "body", "reason").write.mode("overwrite").parquet(
             _per_batch_folder(f"{out}/rejected", batch_id)
         )
         checked.unpersist()
 
-    run_available(stream.writeStream.foreachBatch(handle), f"{out}/checkpoint")
+    run_stream(stream.writeStream.foreachBatch(handle), f"{out}/checkpoint")
     return spark.read.parquet(f"{out}/accepted").select(*ACCEPTED_COLUMNS)
 
 
@@ -127,7 +137,7 @@ def _run_aggregate(agg: DataFrame, out: str, key: list[str]) -> DataFrame:
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyed_table.write_changes(table, stamped(batch, batch_id), key, order, version=batch_id + 1)
 
-    run_available(agg.writeStream.outputMode("update").foreachBatch(handle), f"{out}/checkpoint")
+    run_stream(agg.writeStream.outputMode("update").foreachBatch(handle), f"{out}/checkpoint")
     return keyed_table.read_current(agg.sparkSession, table, stamped(agg, 0).schema, key, order).drop("_batch")
 
 
@@ -220,7 +230,7 @@ def stream_curated_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
     def handle(batch: DataFrame, batch_id: int) -> None:
         keyed_table.write_changes(table, upsert_candidates(batch), ["unique_id"], UPSERT_ORDER, version=batch_id + 1)
 
-    run_available(recs.writeStream.foreachBatch(handle), f"{out}/checkpoint")
+    run_stream(recs.writeStream.foreachBatch(handle), f"{out}/checkpoint")
     current = keyed_table.read_current(spark, table, upsert_candidates(recs).schema, ["unique_id"], UPSERT_ORDER)
     return current.select(*UPSERT_COLUMNS)
 
@@ -240,5 +250,5 @@ def stream_console_sink(spark: SparkSession, data_dir: str, out_dir: str | None
             rows += 1
         printed.append((batch_id, rows))
 
-    run_available(recs.writeStream.foreachBatch(handle), f"{out}/checkpoint")
+    run_stream(recs.writeStream.foreachBatch(handle), f"{out}/checkpoint")
     return spark.createDataFrame(printed, "batch_id bigint, rows bigint")

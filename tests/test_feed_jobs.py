@@ -2,14 +2,21 @@
 
 import datetime as dt
 import json
+import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedlake.functions.codec import decode_messages
 from feedlake.functions.timeparts import utc_day
-from feedlake.plans import archive, end_to_end, lifecycle, posts, topic
+from feedlake.operators.components import connected_components
+from feedlake.plans import archive, end_to_end, lifecycle, posts, source_rows, topic
 from feedlake.schema import PIN_FIELDS
-from feedlake.sources.archive import bucket_state, read_objects
+from feedlake.sources import jdbc
+from feedlake.sources.archive import bucket_state, read_objects, write_objects
+from feedlake.streaming import jobs as streams
 
 
 def bag(df):
@@ -75,3 +82,70 @@ def test_latency_of_a_pin_that_holds_most_rows(spark, out_dir):
     assert decode_messages(spark.read.parquet(f"{out_dir}/pin_messages.parquet")).count() == 200
     found = {r.post_id: r.delay_seconds for r in lifecycle.post_to_topic_latency(spark, out_dir).collect()}
     assert found == {i: (-7 * i % 10) * 60.0 if 7 * i <= 1990 else None for i in range(300)}
+
+
+def test_archive_is_cleaned_from_a_bucket(spark, sf001, out_dir):
+    state = bucket_state(archive.uploads(spark, sf001)).where("object_key not like '%/%'")
+    write_objects(state.select("object_key", F.col("body").alias("content")), f"{out_dir}/bucket").count()
+    cleaned = archive.batch_clean_archive(spark, "", out_dir=f"{out_dir}/out", bucket=f"{out_dir}/bucket")
+    assert bag(cleaned) == bag(archive.batch_clean_archive(spark, sf001))
+
+
+def test_source_table_is_extracted_over_jdbc(spark, sf001, out_dir):
+    url = f"jdbc:derby:{out_dir}/derby;create=true"
+    properties = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    rows = source_rows.source_rows(spark, sf001).select("index", "category", "downloaded")
+    jdbc.write_rows(rows, url, "PINS", properties)
+    back = source_rows.source_extract_full(spark, "", out_dir=f"{out_dir}/lake", jdbc_url=url, table="PINS", properties=properties)
+    assert bag(back) == bag(rows)
+
+
+KAFKA = {"kafka.bootstrap.servers": "localhost:1"}
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        lambda s, d, out: topic.batch_clean_topic(s, d, out_dir=out, kafka_options={**KAFKA, "subscribe": "pins.raw"}),
+        lambda s, d, out: topic.land_topic(s, {**KAFKA, "subscribe": "pins.raw"}, out),
+        lambda s, d, out: posts.api_ingest_posts(s, d, out_dir=out, topic_target=KAFKA),
+        lambda s, d, out: streams.stream_validate_posts(s, d, out_dir=out, kafka_target=KAFKA),
+    ],
+)
+def test_jobs_take_kafka_options(spark, sf001, out_dir, job):
+    """There is no Kafka connector here, so a job that asks for Kafka fails for want of it."""
+    with pytest.raises(Exception, match="(?i)data source: ?kafka|find.*kafka"):
+        job(spark, sf001, out_dir)
+
+
+def test_ingestion_writes_its_topic_and_rejects(spark, sf001, out_dir):
+    checked = posts.checked_posts(posts.posts(spark, sf001))
+    rejects = bag(checked.where("not accepted").select("post_id", "received_at", "body", "reason"))
+    for name, job in {"batch": posts.api_ingest_posts, "stream": streams.stream_validate_posts}.items():
+        accepted = job(spark, sf001, out_dir=f"{out_dir}/{name}")
+        messages = [json.loads(r.value) for r in spark.read.parquet(f"{out_dir}/{name}/topic").collect()]
+        assert sorted(map(str, messages)) == sorted(str({f: r[f] for f in PIN_FIELDS}) for r in accepted.collect())
+        assert bag(spark.read.parquet(f"{out_dir}/{name}/rejected").select("post_id", "received_at", "body", "reason")) == rejects
+
+
+def test_stream_runs_until_stopped(spark, sf001, out_dir):
+    spark.conf.set(streams.TRIGGER, "1 second")
+    try:
+        with ThreadPoolExecutor(1) as pool:
+            job = pool.submit(streams.stream_dedupe_messages, spark, sf001, out_dir)
+            deadline = time.monotonic() + 60
+            while not (spark.streams.active and spark.streams.active[0].lastProgress and os.path.exists(f"{out_dir}/sink/_spark_metadata/0")):
+                assert time.monotonic() < deadline and not job.done()
+                time.sleep(0.5)
+            assert not job.done()
+            spark.streams.active[0].stop()
+            assert job.result(timeout=60).count() == topic.unique_messages(spark, sf001).count()
+    finally:
+        spark.conf.unset(streams.TRIGGER)
+
+
+def test_groups_around_one_hot_key(spark):
+    hot = spark.range(3000).select(F.col("id").alias("node"), F.lit("shared").alias("key"))
+    rest = spark.range(3000, 9000).select(F.col("id").alias("node"), (F.col("id") / 2).cast("int").cast("string").alias("key"))
+    found = connected_components(hot.unionByName(rest))
+    assert dict(found.collect()) == {i: 0 if i < 3000 else i // 2 * 2 for i in range(9000)}
