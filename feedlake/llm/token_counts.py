@@ -8,35 +8,46 @@ says which document each block begins in, and lengths of the same document are a
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedlake.session import ensure_checkpoint_dir
 
 
-def block_lengths(tokens: np.ndarray, separator: int, block: int) -> list[np.ndarray]:
-    """Per block, the number of tokens before, between and after its separators."""
-    blocks = [tokens[a : a + block] for a in range(0, len(tokens), block)]
-    return [np.diff(np.flatnonzero(b == separator), prepend=-1, append=len(b)) - 1 for b in blocks]
+def separator_gaps(tokens: np.ndarray, separator: int) -> np.ndarray:
+    """The number of tokens before, between and after the separators of a block."""
+    return np.diff(np.flatnonzero(tokens == separator), prepend=-1, append=len(tokens)).astype(np.int32) - 1
 
 
 def count_tokens(spark: SparkSession, folder: str, separator: int, dtype: str = "<u2", block: int = 1 << 20) -> DataFrame:
     """Per document of the token files in ``folder``: its ``position`` in the stream from 0, ``n_tokens`` without the
     separator, and whether it was ``ended`` by one, which only the last document may lack.
 
-    ``dtype`` is the ids' NumPy type. A file is read by one task and may hold up to 2 GB. Files whose size is no
-    multiple of the ids' width raise an error. No files, or empty ones, have no documents.
+    ``dtype`` is the ids' NumPy type. Tasks read ``block`` tokens at a time, so files may have any size; the folder's
+    storage must be one that pyarrow can open. Files whose size is no multiple of the ids' width raise an error. No
+    files, or empty ones, have no documents.
     """
+    size = block * np.dtype(dtype).itemsize
 
-    def scan(contents: pd.Series) -> pd.Series:
-        return pd.Series([block_lengths(np.frombuffer(c, dtype), separator, block) for c in contents])
+    def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for path, number in (row for batch in batches for row in batch.itertuples(index=False)):
+            # Hadoop writes file:/folder and s3a://bucket; pyarrow takes /folder and s3://bucket.
+            storage, name = fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", re.sub("^file:/+", "/", path)))
+            with storage.open_input_file(name) as file:
+                tokens = np.frombuffer(file.read_at(size, number * size), dtype)
+            yield pd.DataFrame({"path": [path], "block": [number], "lengths": [separator_gaps(tokens, separator)]})
 
     ensure_checkpoint_dir(spark)
-    files = spark.read.format("binaryFile").load(folder)
-    lengths = F.pandas_udf(scan, "array<array<int>>")("content")
-    blocks = files.select("path", F.posexplode(lengths).alias("block", "lengths")).checkpoint()
+    files = spark.read.format("binaryFile").load(folder).where("length > 0")
+    places = files.select("path", F.explode(F.sequence(F.lit(0), F.floor((F.col("length") - 1) / size))).alias("block"))
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    blocks = places.repartition(tasks, "path", "block").mapInPandas(scan, "path string, block long, lengths array<int>").checkpoint()
     # The scan: separators before each block within its file, then before each file.
     ended = F.size("lengths").cast("long") - 1
     in_file = F.sum(ended).over(Window.partitionBy("path").orderBy("block")) - ended
