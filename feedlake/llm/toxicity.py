@@ -4,8 +4,8 @@ The models read words letter by letter, so an insult's inflected or misspelt for
 seen in training. Each class has its own counts of letter runs of the full length. Where a class has seen
 little, both fall back on the same continuation counts, gathered from all training texts, so a rare but
 harmless word has about the same likelihood in both. A word's evidence is the difference of its two
-log-likelihoods. A text is scored by its most telling passage of a few words, normalised by length, so
-an insult weighs the same in a short post and in a book.
+log-likelihoods. A text is scored by the mean evidence of its few most telling different words, not by the sum
+over all words, so an insult weighs the same in a short post and in a book, wherever in the text it stands.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Callable
+from heapq import nlargest
 
 import numpy as np
 import pandas as pd
@@ -40,49 +41,29 @@ class _Memo(dict):
         return result
 
 
-class ToxicityModel:
-    """Class-conditional Kneser-Ney models of the letters in words, with a calibrated score."""
-
-    def __init__(self, order: int = 5, passage: int = 3):
-        self.order, self.passage = order, passage
-        self.weight, self.bias = 0.0, 0.0
+class LetterModels:
+    """Kneser-Ney models of the letters in words, one for each class, that fall back on shared counts."""
 
-    def fit(self, texts: list[str], toxic: list[int]) -> ToxicityModel:
-        """Count three quarters of the texts; calibrate on the rest, whose words the counts don't hold.
-        Without texts of both classes every score is the share of toxic ones, or 0 if there are no texts."""
-        toxic = np.asarray(toxic, bool)
-        held = np.arange(len(texts)) % 4 == 3
-        self._count([t for t, h in zip(texts, held, strict=True) if not h], toxic[~held])
-        evidence = np.array([self.evidence(t) for t, h in zip(texts, held, strict=True) if h])
-        self._calibrate(evidence, toxic[held], float(toxic.mean()) if len(toxic) else 0.0)
-        self.words.clear()
-        return self
-
-    def _count(self, texts: list[str], toxic: np.ndarray) -> None:
-        words = [Counter(), Counter()]
-        for text, label in zip(texts, toxic, strict=True):
-            words[int(label)].update(plain_words(text))
-        runs = [Counter(), Counter()]
-        for of_class, counted in zip(runs, words, strict=True):
+    def __init__(self, words: list[Counter], order: int):
+        self.runs: list[dict[bytes, int]] = []
+        for counted in words:
+            of_class = Counter()
             for word, n in counted.items():
-                for run in self._runs(word):
+                for run in letter_runs(word, order):
                     of_class[run] += n
-        self.runs = [dict(r) for r in runs]
-        self.contexts = [self._totals(r) for r in runs]
-        # Shared orders: in how many different longer runs does a run end?
-        self.shared, seen = {}, set(runs[0]) | set(runs[1])
-        while seen:
-            counted = Counter(r[1:] for r in seen if len(r) > 1)
-            self.shared |= counted
-            seen = set(counted)
+            self.runs.append(of_class)
+        self.contexts = [self._totals(r) for r in self.runs]
+        # In how many different longer runs does a run end?
+        self.shared = Counter()
+        level: Counter = Counter()
+        for length in range(order, 0, -1):
+            longer = {r for of_class in self.runs for r in of_class if len(r) == length} | set(level)
+            level = Counter(r[1:] for r in longer if length > 1)
+            self.shared.update(level)
         self.shared_contexts = self._totals(self.shared)
-        self.evident = _Memo(self._run_evidence)
-        self.words = _Memo(self.word_evidence)
-
-    def _runs(self, word: bytes) -> list[bytes]:
-        """For each letter and the word's end, the run of up to ``order`` letters that ends there."""
-        marked = b" " + word + b" "
-        return [marked[max(0, i - self.order) : i] for i in range(2, len(marked) + 1)]
+        self.fallback = {b"": 1 / 256}
+        for run in sorted(self.shared, key=len):
+            self.fallback[run] = self.smoothed(run, self.shared, self.shared_contexts)
 
     @staticmethod
     def _totals(runs: dict[bytes, int]) -> dict[bytes, tuple[int, int]]:
@@ -93,36 +74,75 @@ class ToxicityModel:
             kinds[run[:-1]] += 1
         return {h: (total[h], kinds[h]) for h in total}
 
-    def _back_off(self, run: bytes) -> float:
-        if not run:
-            return 1 / 256
-        return self._smoothed(run, self.shared, self.shared_contexts, self._back_off(run[1:]))
+    def likely(self, run: bytes) -> float:
+        """Shared likelihood of a run's last letter after the others."""
+        if run in self.fallback:
+            return self.fallback[run]
+        return self.smoothed(run, self.shared, self.shared_contexts)
 
-    @staticmethod
-    def _smoothed(run: bytes, runs: dict, contexts: dict, lower: float) -> float:
+    def smoothed(self, run: bytes, runs: dict, contexts: dict) -> float:
+        """Likelihood of a run's last letter after the others, by the given counts and the shared ones behind them."""
+        lower = self.likely(run[1:])
         total, kinds = contexts.get(run[:-1], (0, 0))
         if not total:
             return lower
         return (max(runs.get(run, 0) - DISCOUNT, 0) + DISCOUNT * kinds * lower) / total
 
-    def _run_evidence(self, run: bytes) -> float:
-        lower = self._back_off(run[1:])
-        ordinary, toxic = (self._smoothed(run, r, c, lower) for r, c in zip(self.runs, self.contexts, strict=True))
-        return math.log(toxic / ordinary)
+    def evidence(self) -> tuple[dict[bytes, float], dict[bytes, float]]:
+        """How much likelier the second class makes a letter than the first, as a logarithm: for every run seen, and
+        per context for letters that neither class has seen after it. There the shared likelihood cancels out."""
+        seen, unseen = {}, {}
+        for run in self.runs[0].keys() | self.runs[1].keys():
+            first, second = (self.smoothed(run, r, c) for r, c in zip(self.runs, self.contexts, strict=True))
+            seen[run] = math.log(second / first)
+        for context in self.contexts[0].keys() | self.contexts[1].keys():
+            first, second = (DISCOUNT * c[context][1] / c[context][0] if context in c else 1.0 for c in self.contexts)
+            unseen[context] = math.log(second / first)
+        return seen, unseen
+
+
+def letter_runs(word: bytes, order: int) -> list[bytes]:
+    """For each letter and the word's end, the run of up to ``order`` letters that ends there."""
+    marked = b" " + word + b" "
+    return [marked[max(0, i - order) : i] for i in range(2, len(marked) + 1)]
+
+
+class ToxicityModel:
+    """What class-conditional Kneser-Ney models say about the words of a text, as a calibrated score.
+
+    Letter runs have up to ``order`` bytes, enough to hold the stem of most words together with the space before it.
+    ``telling`` words decide a text's score; with more than one, a single odd word doesn't.
+    """
+
+    def __init__(self, order: int = 8, telling: int = 2):
+        self.order, self.telling = order, telling
+        self.weight, self.bias = 0.0, 0.0
+        self.words = _Memo(self.word_evidence)
+
+    def fit(self, texts: list[str], toxic: list[int]) -> ToxicityModel:
+        """Count three quarters of the texts; calibrate on the rest, whose words the counts don't hold.
+        Without texts of both classes every score is the share of toxic ones, or 0 if there are no texts."""
+        toxic = np.asarray(toxic, bool)
+        held = np.arange(len(texts)) % 4 == 3
+        words = [Counter(), Counter()]
+        for text, label, out in zip(texts, toxic, held, strict=True):
+            if not out:
+                words[int(label)].update(plain_words(text))
+        self.seen, self.unseen = LetterModels(words, self.order).evidence()
+        evidence = np.array([self.evidence(t) for t, h in zip(texts, held, strict=True) if h])
+        self._calibrate(evidence, toxic[held], float(toxic.mean()) if len(toxic) else 0.0)
+        self.words.clear()
+        return self
 
     def word_evidence(self, word: bytes) -> float:
         """Log-likelihood of a word among toxic texts, less that among ordinary ones."""
-        return sum(map(self.evident.__getitem__, self._runs(word)))
+        runs = letter_runs(word, self.order)
+        return sum(self.seen[r] if r in self.seen else self.unseen.get(r[:-1], 0.0) for r in runs)
 
     def evidence(self, text: str | None) -> float:
-        """The largest mean evidence of ``passage`` consecutive words; 0 for a text without words."""
-        words = plain_words(text)
-        if not words:
-            return 0.0
-        sums = np.cumsum(np.fromiter(map(self.words.__getitem__, words), float, len(words)))
-        length = min(self.passage, len(words))
-        sums[length:] -= sums[:-length].copy()
-        return float(sums[length - 1 :].max()) / self.passage
+        """The mean evidence of the ``telling`` different words that have most of it; words that a short text lacks
+        count as 0."""
+        return sum(nlargest(self.telling, map(self.words.__getitem__, set(plain_words(text))))) / self.telling
 
     def _calibrate(self, evidence: np.ndarray, toxic: np.ndarray, share: float) -> None:
         """Logistic regression of the label on the evidence, by Newton's method."""

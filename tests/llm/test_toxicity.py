@@ -1,9 +1,12 @@
+import math
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from feedlake.llm.toxicity import ToxicityModel, fit_toxicity, toxicity
+from feedlake.llm.toxicity import LetterModels, ToxicityModel, fit_toxicity, letter_runs, toxicity
+from feedlake.llm.words import plain_words
 
 #: Made up for the test: stems that mark a text as toxic, with varying endings.
 STEMS = ["zorgu", "blafi", "quexo"]
@@ -29,13 +32,37 @@ def test_held_out_texts():
         assert [int(model.score(t) >= 0.7) for t in texts] == toxic
 
 
+def counted_words(texts, toxic):
+    return [Counter(w for t, k in zip(texts, toxic) if k == label for w in plain_words(t)) for label in (0, 1)]
+
+
 def test_letters_have_probabilities():
-    model = ToxicityModel().fit(*corpus(200, 1))
-    for runs, contexts in [(model.shared, model.shared_contexts), *zip(model.runs, model.contexts)]:
-        for context in [b" ", b"an", b"ti", b"zor"]:
+    models = LetterModels(counted_words(*corpus(200, 1)), 5)
+    for runs, contexts in [(models.shared, models.shared_contexts), *zip(models.runs, models.contexts)]:
+        for context in [b" ", b"an", b"ti", b"zor", b"erti", b" zor", b" bla"]:
             if context in contexts:
-                total = sum(model._smoothed(context + bytes([x]), runs, contexts, model._back_off(context[1:] + bytes([x]))) for x in range(256))
-                assert total == pytest.approx(1)
+                assert sum(models.smoothed(context + bytes([x]), runs, contexts) for x in range(256)) == pytest.approx(1)
+
+
+def test_word_evidence_is_the_ratio_of_likelihoods():
+    texts, toxic = corpus(200, 1)
+    model = ToxicityModel(5).fit(texts, toxic)
+    counted = [i for i in range(200) if i % 4 != 3]
+    models = LetterModels(counted_words([texts[i] for i in counted], [toxic[i] for i in counted]), 5)
+    for word in [b"zorguan", b"anti", b"zorgx", b"qqq", "é".encode()]:
+        logs = [
+            sum(math.log(models.smoothed(run, runs, contexts)) for run in letter_runs(word, 5))
+            for runs, contexts in zip(models.runs, models.contexts)
+        ]
+        assert model.word_evidence(word) == pytest.approx(logs[1] - logs[0])
+
+
+def test_two_toxic_words_in_a_long_text():
+    model = ToxicityModel().fit(*corpus(1000, 1))
+    texts, _ = corpus(1, 5, 20_000)
+    words = [w for w in texts[0].split() if not w.startswith(tuple(STEMS))]
+    assert model.score(" ".join(words)) < 0.7
+    assert model.score(" ".join([*words, "zorguan", *words, "blafiti"])) >= 0.7
 
 
 def test_scores_in_spark(documents, spark):
