@@ -15,6 +15,7 @@ import zlib
 from collections import Counter
 from collections.abc import Callable
 from heapq import nlargest
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -55,24 +56,27 @@ class LetterModels:
         self.contexts = [self._totals(r) for r in self.runs]
         # In how many different longer runs does a run end?
         self.shared = Counter()
-        level: Counter = Counter()
-        for length in range(order, 0, -1):
-            longer = {r for of_class in self.runs for r in of_class if len(r) == length} | set(level)
-            level = Counter(r[1:] for r in longer if length > 1)
-            self.shared.update(level)
+        for length in range(order, 1, -1):
+            longer = {r for runs in (*self.runs, self.shared) for r in runs if len(r) == length}
+            self.shared.update(r[1:] for r in longer)
         self.shared_contexts = self._totals(self.shared)
         self.fallback = {b"": 1 / 256}
-        for run in sorted(self.shared, key=len):
-            self.fallback[run] = self.smoothed(run, self.shared, self.shared_contexts)
+        for length in range(1, order):
+            for run in self.shared:
+                if len(run) == length:
+                    self.fallback[run] = self.smoothed(run, self.shared, self.shared_contexts)
 
     @staticmethod
     def _totals(runs: dict[bytes, int]) -> dict[bytes, tuple[int, int]]:
         """Per context, how often and with how many different letters it goes on."""
-        total, kinds = Counter(), Counter()
+        totals: dict[bytes, tuple[int, int]] = {}
+        pairs: dict[tuple[int, int], tuple[int, int]] = {}  # contexts with equal numbers share one object
         for run, n in runs.items():
-            total[run[:-1]] += n
-            kinds[run[:-1]] += 1
-        return {h: (total[h], kinds[h]) for h in total}
+            context = run[:-1]
+            total, kinds = totals.get(context, (0, 0))
+            pair = total + n, kinds + 1
+            totals[context] = pairs.setdefault(pair, pair)
+        return totals
 
     def likely(self, run: bytes) -> float:
         """Shared likelihood of a run's last letter after the others."""
@@ -90,12 +94,15 @@ class LetterModels:
 
     def evidence(self) -> tuple[dict[bytes, float], dict[bytes, float]]:
         """How much likelier the second class makes a letter than the first, as a logarithm: for every run seen, and
-        per context for letters that neither class has seen after it. There the shared likelihood cancels out."""
+        per context for letters that neither class has seen after it. There the shared likelihood cancels out. Frees the shared counts
+        first: their likelihoods are all known."""
+        self.shared, self.shared_contexts = Counter(), {}
         seen, unseen = {}, {}
-        for run in self.runs[0].keys() | self.runs[1].keys():
-            first, second = (self.smoothed(run, r, c) for r, c in zip(self.runs, self.contexts, strict=True))
-            seen[run] = math.log(second / first)
-        for context in self.contexts[0].keys() | self.contexts[1].keys():
+        for run in chain(*self.runs):
+            if run not in seen:
+                first, second = (self.smoothed(run, r, c) for r, c in zip(self.runs, self.contexts, strict=True))
+                seen[run] = math.log(second / first)
+        for context in chain(*self.contexts):
             first, second = (DISCOUNT * c[context][1] / c[context][0] if context in c else 1.0 for c in self.contexts)
             unseen[context] = math.log(second / first)
         return seen, unseen
