@@ -80,3 +80,9 @@ _PLAIN = bytes(b if b >= 0x80 or chr(b).isdigit() or chr(b).islower() else 0x20
 def plain_words(text: str | None) -> list[bytes]:
     """Words in lower case as UTF-8: runs of ASCII letters, digits and all characters beyond ASCII."""
     return (text or "").encode().lower().translate(_PLAIN).split()
+
+
+def plain_buffer(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all texts, end to end, with the words of ``plain_words`` between spaces, and the offsets of the rows."""
+    plain = [(t or "").encode().lower().translate(_PLAIN) for t in texts]
+    return np.frombuffer(b"".join(plain), np.uint8), np.cumsum([0, *map(len, plain)])
