@@ -39,8 +39,10 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that the mix takes, with the number of ``copies`` and the figures behind it."""
-    return queries.mixed(docs).where("copies > 0")
+    """The documents that the mix takes, each in as many rows as it has ``copies``, numbered by ``copy``, with the figures
+    behind it. So the rows as they are have the target weights."""
+    taken = queries.mixed(docs).where("copies > 0")
+    return taken.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))))
 
 
 STAGES = [

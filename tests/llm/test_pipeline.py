@@ -1,3 +1,5 @@
+from collections import Counter
+
 import corpus_pipeline
 
 
@@ -16,3 +18,10 @@ def test_stages_keep_documents_whole(spark, sf001):
 
 def test_odd_rows(spark, odd):
     assert corpus_pipeline.run(spark, odd).count() > 0
+
+
+def test_mix_repeats_documents(spark, sf001):
+    mixed = corpus_pipeline.mix(spark, spark.read.parquet(f"{sf001}/documents.parquet"), sf001).select("doc_id", "copies", "copy").collect()
+    rows = Counter(r.doc_id for r in mixed)
+    assert max(rows.values()) > 1 and all(rows[r.doc_id] == r.copies for r in mixed)
+    assert len({(r.doc_id, r.copy) for r in mixed}) == len(mixed)
