@@ -115,15 +115,14 @@ def test_word_evidence_is_the_ratio_of_likelihoods(spark, order):
 
 
 def test_every_labelled_document_counts(documents, spark):
-    """Few of many toxic texts have an insult of their own, made up for the test. All of them are learned from."""
+    """Each of 30 insults, made up for the test, is in 8 of 30,000 toxic texts. All of them are learned."""
     rng = random.Random(4)
-    plain = lambda: " ".join(rng.choice(["anti", "erde", "laon", "tide"]) for _ in range(4))
-    rows = [(i, plain() + (" wukimba wukimbo" if i % 2000 == 0 else " zorguan blafiti" if i % 2 == 0 else "")) for i in range(60_000)]
+    insults = [" ".join("".join(rng.choices("bcfghjkmpqsuvwxz", k=8)) for _ in range(2)) for _ in range(30)]
+    plain = lambda: " ".join(rng.choices(["anti", "erde", "laon", "tide"], k=4))
+    rows = [(i, f"{plain()} {insults[i // 2 % 30] if i < 480 else 'zorguan blafiti'}" if i % 2 == 0 else plain()) for i in range(60_000)]
     labels = spark.range(60_000).select(F.col("id").alias("doc_id"), (F.col("id") % 2 == 0).cast("int").alias("toxic"))
     model = fit_toxicity(documents(rows), labels)
-    insult, common, harmless = model.evidence(["wukimba wukimbo", "zorguan blafiti", "anti erde"]).tolist()
-    assert insult > 0.5 * common > harmless
-    assert model.score(insult) >= 0.7 > model.score(harmless)
+    assert min(model.evidence(insults)) > 4 > model.evidence(["anti erde"])[0]
 
 
 def test_two_toxic_words_in_a_long_text(learned, long_texts):
