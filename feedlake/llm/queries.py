@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm import decontamination, language, mixing, pages, simhash, substring_dedup, toxicity, vectors
+from feedlake.llm import decontamination, language, mixing, pages, ranking, simhash, substring_dedup, toxicity, vectors
 from feedlake.session import ensure_checkpoint_dir
 
 
@@ -127,3 +127,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 nearest neighbours of every hundredth vector among all vectors."""
     embeddings = _table(spark, data_dir, "embeddings")
     return vectors.nearest(embeddings, embeddings.where("vec_id % 100 = 0"), k=10)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that best match the words of each benchmark item."""
+    return ranking.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=50)

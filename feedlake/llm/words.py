@@ -6,8 +6,11 @@ words of a batch in a few vectorised passes, without a Python object per word.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Odd multiplier of the polynomial hash over a word's bytes, and its inverse modulo 2**64.
 _BASE = 0x9E3779B97F4A7C15
@@ -17,6 +20,18 @@ _INVERSE = pow(_BASE, -1, 1 << 64)
 _SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
 
 
+#: Bytes of a buffer that are hashed at once.
+_PIECE = 1 << 22
+
+
+def batches_of_text(batches: Iterator[pa.RecordBatch], size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in parts with about ``size`` bytes of ``text``, or with one longer text."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy(), dtype=np.int64)
+        for a, b in _pieces(ends, size):
+            yield batch.slice(a, b - a)
+
+
 def text_buffer(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The UTF-8 bytes of all texts, end to end, and the offsets of the rows in them. A null has none."""
     if isinstance(texts, pa.ChunkedArray):
@@ -53,7 +68,22 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of every word's bytes, taken from one running sum over the buffer."""
+    """A 64-bit hash of every word's bytes, taken from running sums over pieces of the buffer. Memory for them is bounded by
+    the size of a piece or of the longest word."""
+    hashes = np.empty(len(starts), np.uint64)
+    for a, b in _pieces(ends, _PIECE):
+        first = starts[a]
+        hashes[a:b] = _hash_words(data[first : ends[b - 1]], starts[a:b] - first, ends[a:b] - first)
+    return hashes
+
+
+def _pieces(ends: np.ndarray, size: int) -> list[tuple[int, int]]:
+    """Ranges of rows that end in the same ``size`` bytes of a buffer; ``ends`` doesn't fall."""
+    cuts = np.flatnonzero(np.diff(ends // size)) + 1
+    return list(zip([0, *cuts.tolist()], [*cuts.tolist(), len(ends)], strict=True)) if len(ends) else []
+
+
+def _hash_words(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     powers = np.full(len(data) + 1, _BASE, np.uint64)
     powers[0] = 1
     np.cumprod(powers, out=powers)
