@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedlake.llm import decontamination, language, mixing, pages, ranking, simhash, substring_dedup, toxicity, vectors
+from feedlake.llm import decontamination, language, mixing, pages, quality, ranking, simhash, substring_dedup, toxicity, vectors
 from feedlake.session import ensure_checkpoint_dir
 
 
@@ -132,3 +132,16 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 50 documents that best match the words of each benchmark item."""
     return ranking.rank_documents(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"), k=50)
+
+
+#: Score from which a document counts as good.
+GOOD = 0.5
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its quality and whether it counts as good. A third of the ids is held out of training."""
+    documents = _table(spark, data_dir, "documents").select("doc_id", "text")
+    learned = _not_in_fold(F.col("doc_id"), 3, 1)
+    model = quality.fit_quality(documents, _table(spark, data_dir, "labels").where(learned))
+    scored = documents.select("doc_id", (~learned).alias("held_out"), quality.quality(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from feedlake.llm.words import mix, text_buffer, window_hashes, word_hashes, word_spans
+from feedlake.llm.words import mix, text_buffer, window_hashes, without_words, word_hashes, word_spans
 
 _ASK = "chunk long, bucket long, step int, hashes binary, flags binary, docs binary, starts binary"
 _REPLY = "chunk long, bucket long, step int, bits binary"
@@ -211,16 +211,6 @@ def _cut(table: pa.Table, replies: pa.Table, window: int, buckets: int) -> pa.Ta
     gone = np.cumsum(edges[:-1]) > 0
     removed = np.bincount(chunk.row[gone], minlength=len(chunk.counts))
 
-    texts = chunk.texts
-    if gone.any():
-        whole, ends, rows = chunk.data.tobytes(), np.cumsum(chunk.counts), texts.to_pylist()
-        for r in np.flatnonzero(removed):
-            a, b = ends[r] - chunk.counts[r], ends[r]
-            turns = np.flatnonzero(np.diff(gone[a:b], prepend=True, append=True)) + a
-            begin = chunk.starts[turns[::2]]
-            # A kept stretch runs to the next removed word, or to the end of the text.
-            end = [chunk.starts[t] if t < b else chunk.offsets[r + 1] for t in turns[1::2]]
-            rows[r] = b"".join(whole[s:e] for s, e in zip(begin, end, strict=True)).decode()
-        texts = pa.array(rows, pa.string())
+    texts = without_words(chunk.texts, chunk.data, chunk.offsets, chunk.starts, chunk.row, gone)
     columns = [texts if name == "text" else column for name, column in zip(chunk.names, chunk.docs, strict=True)]
     return pa.Table.from_arrays([*columns, pa.array(chunk.counts), pa.array(removed)], names=[*chunk.names, "n_words", "n_removed"])

@@ -58,6 +58,21 @@ def word_spans(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, ends, np.searchsorted(offsets, starts, side="right") - 1
 
 
+def without_words(texts: pa.Array, data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, row: np.ndarray, gone: np.ndarray) -> pa.Array:
+    """``texts`` without the words that ``gone`` marks. Kept words keep the white space after them."""
+    if not gone.any():
+        return texts
+    rows, whole = texts.to_pylist(), data.tobytes()
+    bounds = np.searchsorted(row, np.arange(len(rows) + 1))
+    for r in np.unique(row[gone]):
+        a, b = bounds[r], bounds[r + 1]
+        turns = np.flatnonzero(np.diff(gone[a:b], prepend=True, append=True)) + a
+        # A kept stretch runs to the next removed word, or to the end of the text.
+        end = [starts[t] if t < b else offsets[r + 1] for t in turns[1::2]]
+        rows[r] = b"".join(whole[s:e] for s, e in zip(starts[turns[::2]], end, strict=True)).decode()
+    return pa.array(rows, pa.string())
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Spread the entropy of 64-bit values over all of their bits."""
     values = values ^ (values >> np.uint64(33))
