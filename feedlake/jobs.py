@@ -70,6 +70,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "post_to_topic_latency": lifecycle.post_to_topic_latency,
     "pin_version_history": lifecycle.pin_version_history,
     "pin_search_index": search.pin_search_index,
+    "related_pins": search.related_pins,
     "tag_association_rules": search.tag_association_rules,
     "repair_bad_messages": topic.repair_bad_messages,
     "stream_clean_topic": streams.stream_clean_topic,
