@@ -15,6 +15,7 @@ from feedlake.session import run_folder
 from feedlake.sources import keyed_table
 from feedlake.sources.tables import stream_table
 from feedlake.sources.topic import PIN_TOPIC, as_messages, publish, subscribe_topic
+from feedlake.streaming.seen_offsets import unseen_messages
 
 # The hourly aggregates have no watermark: a topic read from its start jumps back in time with every
 # partition, so any bound on lateness would drop records.
@@ -35,10 +36,19 @@ def unique_message_stream(
     spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, kafka_options: dict[str, str] | None = None
 ) -> DataFrame:
     """Messages with each (topic, partition, offset) once, however far apart the copies arrive.
-    The seen keys are kept in the state store for the life of the stream."""
+    The seen keys are kept in the state store for the life of the stream. For streams that aggregate; others have
+    ``new_message_stream``."""
     return message_stream(spark, data_dir, max_files_per_trigger, kafka_options).dropDuplicates(list(S.MESSAGE_KEY))
 
 
+def new_message_stream(
+    spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None, kafka_options: dict[str, str] | None = None
+) -> DataFrame:
+    """Messages with each (topic, partition, offset) once, however far apart the copies arrive, for streams that only append.
+    Their state holds ranges of seen offsets."""
+    return unseen_messages(message_stream(spark, data_dir, max_files_per_trigger, kafka_options))
+
+
 # Session setting: how often a stream looks for new data, such as "1 minute". Unset, it ends with the data at hand.
 TRIGGER = "spark.feedlake.trigger"
 
@@ -65,14 +75,14 @@ def stream_clean_topic(spark: SparkSession, data_dir: str, out_dir: str | None =
     """Subscribe to the topic from its earliest offset, decode and clean each record, append to a
     checkpointed Parquet sink, and return the sink."""
     out = out_dir or run_folder(spark, "stream_clean_topic")
-    _append_files(cleaned_records(unique_message_stream(spark, data_dir, max_files_per_trigger, kafka_options)), out)
+    _append_files(cleaned_records(new_message_stream(spark, data_dir, max_files_per_trigger, kafka_options)), out)
     return spark.read.parquet(f"{out}/sink")
 
 
 def stream_dedupe_messages(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None, kafka_options: dict[str, str] | None = None) -> DataFrame:
     """Drop redelivered copies of topic messages as they stream in; the first copy is emitted once."""
     out = out_dir or run_folder(spark, "stream_dedupe_messages")
-    _append_files(unique_message_stream(spark, data_dir, max_files_per_trigger, kafka_options), out)
+    _append_files(new_message_stream(spark, data_dir, max_files_per_trigger, kafka_options), out)
     return spark.read.schema(S.MESSAGE_SCHEMA).parquet(f"{out}/sink")
 
 
@@ -84,7 +94,7 @@ ARCHIVE_JSON_OPTIONS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 def stream_archive_topic(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None, kafka_options: dict[str, str] | None = None) -> DataFrame:
     """Continuously copy raw topic messages, value as text and undecoded, to JSON files in storage."""
     out = out_dir or run_folder(spark, "stream_archive_topic")
-    raw = unique_message_stream(spark, data_dir, max_files_per_trigger, kafka_options).select(
+    raw = new_message_stream(spark, data_dir, max_files_per_trigger, kafka_options).select(
         "topic", "partition", "offset", "timestamp", value_text("value").alias("value")
     )
     _append_files(raw, out, fmt="json", options=ARCHIVE_JSON_OPTIONS)
@@ -94,7 +104,7 @@ def stream_archive_topic(spark: SparkSession, data_dir: str, out_dir: str | None
 def stream_reject_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None, kafka_options: dict[str, str] | None = None) -> DataFrame:
     """Route messages that give no complete record to a quarantine sink as they arrive."""
     out = out_dir or run_folder(spark, "stream_reject_quarantine")
-    _append_files(bad_messages(unique_message_stream(spark, data_dir, max_files_per_trigger, kafka_options)), out)
+    _append_files(bad_messages(new_message_stream(spark, data_dir, max_files_per_trigger, kafka_options)), out)
     return spark.read.parquet(f"{out}/sink")
 
 
@@ -239,7 +249,7 @@ def stream_console_sink(spark: SparkSession, data_dir: str, out_dir: str | None
     """Print every newly cleaned stream row to the console as JSON until the stream is drained or
     stopped; returns the number of rows printed per micro-batch."""
     out = out_dir or run_folder(spark, "stream_console_sink")
-    recs = cleaned_records(unique_message_stream(spark, data_dir, max_files_per_trigger, kafka_options))
+    recs = cleaned_records(new_message_stream(spark, data_dir, max_files_per_trigger, kafka_options))
     printed: list[tuple[int, int]] = []
 
     def handle(batch: DataFrame, batch_id: int) -> None:
