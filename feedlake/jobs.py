@@ -20,6 +20,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "duplicate_source_pins": source_rows.duplicate_source_pins,
     "row_at_offset": source_rows.row_at_offset,
     "emulate_posting_draws": source_rows.emulate_posting_draws,
+    "emulate_popular_posting": source_rows.emulate_popular_posting,
     "source_extract_full": source_rows.source_extract_full,
     "publish_source_records": source_rows.publish_source_records,
     "custom_rule_udf": source_rows.custom_rule_udf,

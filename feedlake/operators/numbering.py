@@ -52,3 +52,18 @@ def number_rows(
     )
     numbered = tagged.join(F.broadcast(starts), _PID)
     return numbered.withColumn(name, F.col("_base") + F.col(_LOCAL) + F.lit(start)).drop(_PID, _LOCAL, "_base")
+
+
+def running_total(df: DataFrame, order: list[str], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` up to and including each row, following ``order``, which must be a total order.
+
+    Sums run inside each range of the order; the totals of earlier ranges, one row for each, are added to them.
+    """
+    ranged = df.repartitionByRange(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *order).withColumn(_PID, F.spark_partition_id())
+    ensure_checkpoint_dir(df.sparkSession)
+    ranged = ranged.checkpoint()
+    totals = ranged.groupBy(_PID).agg(F.sum(value).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy(_PID).rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("_n")
+    inside = F.sum(value).over(Window.partitionBy(_PID).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    summed = ranged.withColumn(name, inside).join(F.broadcast(totals.select(_PID, before.alias("_base"))), _PID)
+    return summed.withColumn(name, F.col(name) + F.col("_base")).drop(_PID, "_base")

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from feedlake import schema as S
 from feedlake.functions.cleaners import clean_pins, follower_count, project_curated
 from feedlake.functions.codec import ascii_json
-from feedlake.operators.numbering import number_rows
+from feedlake.operators.hot_keys import join_per_key
+from feedlake.operators.numbering import number_rows, running_total
+from feedlake.operators.order_statistics import key_at
 from feedlake.session import run_folder
 from feedlake.sources.jdbc import read_in_ranges
 from feedlake.sources.tables import read_table, write_table
@@ -149,18 +151,17 @@ def duplicate_source_pins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_keys(rows: DataFrame, key: str, count: int, name: str = "position") -> DataFrame:
-    """The first ``count`` keys in ascending order with their zero-based place. Only the key column is
-    numbered, by range partitions, so memory doesn't grow with ``count``."""
-    return number_rows(rows.select(key), [F.col(key)], name=name, start=0).where(F.col(name) < count)
+    """The first ``count`` keys in ascending order with their zero-based place. Only these keys are numbered, by range
+    partitions, so memory doesn't grow with ``count``."""
+    last = key_at(rows, key, count)
+    keys = rows.select(key) if last is None else rows.select(key).where(F.col(key) < last)
+    return number_rows(keys, [F.col(key)], name=name, start=0).where(F.col(name) < count)
 
 
 def row_at(rows: DataFrame, n: int, key: str = "index") -> DataFrame:
     """The row at zero-based place ``n`` in ``key`` order (a unique key), or no row past the end."""
-    if n < 0:
-        return rows.limit(0)
-    wanted = first_keys(rows, key, n + 1).where(F.col("position") == n).select(key)
-    # One key at most: the broadcast side is bounded by construction.
-    return rows.join(F.broadcast(wanted), key, "left_semi")
+    found = key_at(rows, key, n)
+    return rows.limit(0) if found is None else rows.where(F.col(key) == found)
 
 
 def row_at_offset(spark: SparkSession, data_dir: str, n: int = 37) -> DataFrame:
@@ -191,6 +192,32 @@ def emulate_posting_draws(spark: SparkSession, data_dir: str, seed: int = 100, d
     return posting_draws(source_rows(spark, data_dir), seed, draws, positions)
 
 
+def popular_draws(rows: DataFrame, reads: DataFrame, seed: int = 100, draws: int | None = None) -> DataFrame:
+    """Seeded draws with replacement in which a row comes up as often as ``reads`` have its index: ``draw`` and the row.
+
+    In order of index, each row covers as many places as it has reads. A draw hits a place by a hash, so the result doesn't depend on
+    how the tables are split. Without ``draws`` there are as many as places. Rows and draws meet by blocks of places, and
+    a popular row is in as many blocks as it covers.
+    """
+    counted = reads.groupBy("index").agg(F.count("*").alias("weight")).join(rows.select("index"), "index")
+    placed = running_total(counted, ["index"], "weight", "end")
+    covered, known = placed.agg(F.coalesce(F.sum("weight"), F.lit(0)), F.count("*")).first()
+    block = 16 * -(-covered // max(known, 1)) or 1
+    start = F.col("end") - F.col("weight")
+    blocks = F.sequence(F.floor(start / block), F.floor((F.col("end") - 1) / block))
+    placed = placed.select("index", start.alias("start"), "end", F.explode(blocks).alias("block"))
+    digits = F.substring(F.md5(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")).cast("binary")), 1, 15)
+    place = F.conv(digits, 16, 10).cast("bigint") % F.lit(max(covered, 1))
+    hits = rows.sparkSession.range((covered if draws is None else draws) if covered else 0).select(F.col("id").alias("draw"), place.alias("place"))
+    hits = hits.withColumn("block", F.floor(F.col("place") / block)).join(placed, "block").where("place >= start and place < end")
+    return join_per_key(hits.select("draw", "index"), rows, ["index"], by=["draw"]).select("draw", *S.SOURCE_COLUMNS)
+
+
+def emulate_popular_posting(spark: SparkSession, data_dir: str, seed: int = 100, draws: int | None = None) -> DataFrame:
+    """Posting emulation as uneven as the log of earlier reads: popular rows are drawn more often."""
+    return popular_draws(source_rows(spark, data_dir), read_table(spark, data_dir, "source_reads"), seed, draws)
+
+
 def extract_in_key_ranges(rows: DataFrame, key: str, out_dir: str, num_ranges: int | None = None) -> DataFrame:
     """Write ``rows`` to the lake range-partitioned on ``key`` (each file one key range, sorted),
     and return the written table."""

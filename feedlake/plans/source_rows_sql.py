@@ -61,6 +61,19 @@ EMULATE_POSTING_DRAWS = f"""WITH d AS (
 r AS (SELECT row_number() OVER (ORDER BY "index") - 1 AS position, * FROM pin_rows)
 SELECT d.draw, d.position, {', '.join('r.' + q(c) for c in S.SOURCE_COLUMNS)} FROM d JOIN r USING (position)"""
 
+EMULATE_POPULAR_POSTING = f"""WITH weighed AS (
+  SELECT p."index", count(*) AS weight FROM pin_rows p JOIN source_reads s ON s."index" = p."index" GROUP BY p."index"
+),
+placed AS (SELECT "index", weight, sum(weight) OVER (ORDER BY "index") AS "end" FROM weighed),
+total AS (SELECT CAST(sum(weight) AS BIGINT) AS n FROM weighed),
+draws AS (
+  SELECT range AS draw, CAST('0x' || substr(md5('100:' || CAST(range AS VARCHAR)), 1, 15) AS BIGINT) % n AS place
+  FROM total, LATERAL (SELECT unnest(range(n)) AS range)
+)
+SELECT d.draw, {', '.join('r.' + q(c) for c in S.SOURCE_COLUMNS)}
+FROM draws d JOIN placed p ON d.place >= p."end" - p.weight AND d.place < p."end" JOIN pin_rows r ON p."index" = r."index"
+WHERE p.weight > 0"""
+
 SOURCE_EXTRACT_FULL = f"SELECT {_SOURCE} FROM pin_rows"
 
 

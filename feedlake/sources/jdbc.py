@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedlake.operators.order_statistics import even_limits
+
 
 def key_bounds(spark: SparkSession, url: str, table: str, key: str, properties: dict[str, str] | None = None) -> tuple[int, int]:
     """Smallest and largest key, computed by the database (one row comes back)."""
@@ -13,6 +15,14 @@ def key_bounds(spark: SparkSession, url: str, table: str, key: str, properties:
     return (int(row[0]) if row[0] is not None else 0, int(row[1]) if row[1] is not None else 0)
 
 
+def key_counts(spark: SparkSession, url: str, table: str, key: str, low: int, high: int, width: int, properties: dict[str, str] | None = None) -> dict[int, int]:
+    """Rows in each range of ``width`` keys from ``low`` up to ``high``, counted by the database."""
+    quoted = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(key)
+    part = f"SELECT FLOOR(({quoted} - {low}) / {width}) AS part FROM {table} WHERE {quoted} BETWEEN {low} AND {high}"
+    counted = spark.read.jdbc(url, f"(SELECT part, COUNT(*) AS n FROM ({part}) parts GROUP BY part) counts", properties=properties or {})
+    return {int(part): int(n) for part, n in counted.collect()}
+
+
 def read_in_ranges(
     spark: SparkSession,
     url: str,
@@ -21,21 +31,19 @@ def read_in_ranges(
     num_partitions: int,
     properties: dict[str, str] | None = None,
 ) -> DataFrame:
-    """All rows and columns of ``table``, read by ``num_partitions`` parallel range queries on ``key``.
+    """All rows and columns of ``table``, read by up to ``num_partitions`` parallel range queries on ``key``.
 
-    Spark splits [min, max] of the key into equal strides; the first and last range are open,
-    so every row is read exactly once whatever the bounds.
+    Limits come from the database's own counts of keys, so ranges hold about as many rows each however uneven the keys
+    are. The first and last range are open and the first takes null keys, so every row is read exactly once.
     """
-    lo, hi = key_bounds(spark, url, table, key, properties)
-    return spark.read.jdbc(
-        url,
-        table,
-        column=key,
-        lowerBound=lo,
-        upperBound=max(hi, lo + 1),
-        numPartitions=max(1, num_partitions),
-        properties=properties or {},
-    )
+    low, high = key_bounds(spark, url, table, key, properties)
+    quoted = spark.sparkContext._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(url).quoteIdentifier(key)
+    limits = even_limits(lambda a, b, width: key_counts(spark, url, table, key, a, b, width, properties), low, high, max(1, num_partitions))
+    if not limits:
+        return spark.read.jdbc(url, table, properties=properties or {})
+    between = [f"{quoted} >= {a} AND {quoted} < {b}" for a, b in zip(limits, limits[1:], strict=False)]
+    ranges = [f"{quoted} < {limits[0]} OR {quoted} IS NULL", *between, f"{quoted} >= {limits[-1]}"]
+    return spark.read.jdbc(url, table, predicates=ranges, properties=properties or {})
 
 
 def write_rows(df: DataFrame, url: str, table: str, properties: dict[str, str] | None = None, mode: str = "append") -> None:

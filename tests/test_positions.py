@@ -1,9 +1,15 @@
 """Gap-free numbering, positional access and seeded draws do not depend on how data is split."""
 
+import random
+from bisect import bisect_left
+from collections import Counter
+
 from pyspark.sql import functions as F
 
+from feedlake.operators import order_statistics
 from feedlake.operators.numbering import number_rows
-from feedlake.plans.source_rows import draw_position, posting_draws, row_at
+from feedlake.operators.order_statistics import even_limits, key_at
+from feedlake.plans.source_rows import draw_position, popular_draws, posting_draws, row_at
 from feedlake.schema import SOURCE_SCHEMA
 
 
@@ -39,6 +45,45 @@ def test_row_at(spark, sf001):
         assert list(map(tuple, row_at(rows, place).collect())) == ordered[place : place + 1]
 
 
+def test_key_at_any_place(spark, monkeypatch):
+    """Keys of both signs at the ends of the range, one of them repeated, and no key."""
+    rng = random.Random(1)
+    keys = [-(2**63), 2**63 - 1, 0, *[7] * 300, *(rng.randrange(10**6) for _ in range(1500)), *(rng.randrange(-(2**60), 2**60) for _ in range(200))]
+    rows = spark.createDataFrame([(k,) for k in [*keys, None]], "key bigint").repartition(3).cache()
+    monkeypatch.setattr(order_statistics, "FEW", 100)
+    keys.sort()
+    for place in (0, 1, 150, len(keys) // 2, len(keys) - 1):
+        assert key_at(rows, "key", place) == keys[place]
+    assert key_at(rows, "key", len(keys)) is None and key_at(rows.limit(0), "key", 0) is None
+
+
+def test_row_is_found_without_sorting_the_table(spark, sf001):
+    plan = row_at(spark.read.schema(SOURCE_SCHEMA).parquet(f"{sf001}/pin_rows.parquet"), 37)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(index" in plan and "Sort" not in plan and "Exchange" not in plan
+
+
+def test_limits_of_even_ranges():
+    """Nine of ten keys lie in a hundredth of the range, and one key has a tenth of all rows."""
+    rng = random.Random(2)
+    keys = sorted([rng.randrange(10**7) for _ in range(9000)] + [rng.randrange(10**9) for _ in range(1000)] + [5 * 10**8] * 1000)
+    count = lambda low, high, width: Counter((k - low) // width for k in keys if low <= k <= high)
+    limits = even_limits(count, keys[0], keys[-1], 8)
+    sizes = [bisect_left(keys, b) - bisect_left(keys, a) for a, b in zip([keys[0], *limits], [*limits, keys[-1] + 1])]
+    assert len(sizes) == 8 and sum(sizes) == len(keys) and max(sizes) < 2 * len(keys) / 8
+
+
+def test_popular_rows_are_drawn_more_often(spark):
+    weights = {1: 1, 5: 600, 6: 0, 9: 300, 12: 99}
+    rows = spark.createDataFrame([(i, *[None] * 10) for i in weights], SOURCE_SCHEMA)
+    reads = spark.createDataFrame([(i,) for i, n in weights.items() for _ in range(n)] + [(77,), (None,)], "index bigint")
+    drawn = popular_draws(rows, reads.repartition(4), draws=10_000)
+    found = Counter(r["index"] for r in drawn.collect())
+    assert found.total() == 10_000 and found[6] == 0
+    assert all(abs(found[i] / 10_000 - n / 1000) < 0.02 for i, n in weights.items())
+    assert popular_draws(rows, reads.repartition(2), draws=50).exceptAll(drawn.where("draw < 50")).isEmpty()
+    assert popular_draws(rows, reads.limit(0)).count() == 0
+
+
 def test_draw_positions_match_the_hash_rule(spark, sf001):
     rows = spark.read.schema(SOURCE_SCHEMA).parquet(f"{sf001}/pin_rows.parquet")
     got = {r.draw: r.position for r in posting_draws(rows, seed=100, draws=2_000, positions=11_001).collect()}

@@ -60,6 +60,18 @@ def test_lake_extract_round_trip(spark, sf001, out_dir):
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, rows.collect()))
 
 
+def test_jdbc_ranges_are_even_for_uneven_keys(spark, out_dir):
+    """Nine of ten rows have keys in a hundredth of the range."""
+    url = f"jdbc:derby:{out_dir}/uneven;create=true"
+    props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
+    keys = [*range(0, 9000), *range(9000, 900_000, 891), None]
+    jdbc.write_rows(spark.createDataFrame([(k, f"row {k}") for k in keys], "ITEM bigint, NAME string").coalesce(1), url, "ITEMS", props)
+    back = jdbc.read_in_ranges(spark, url, "ITEMS", "ITEM", 4, props)
+    sizes = [r["count"] for r in back.groupBy(F.spark_partition_id()).count().collect()]
+    assert len(sizes) == 4 and max(sizes) < 2 * len(keys) / 4
+    assert sorted(r.NAME for r in back.collect()) == sorted(f"row {k}" for k in keys)
+
+
 def test_jdbc_range_read_round_trip(spark, sf001, out_dir):
     url = f"jdbc:derby:{out_dir}/derby;create=true"
     props = {"driver": "org.apache.derby.iapi.jdbc.AutoloadedDriver"}
