@@ -58,6 +58,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "batch_clean_archive": archive.batch_clean_archive,
     "batch_followers_all_objects": archive.batch_followers_all_objects,
     "archive_topic_to_objects": archive.archive_topic_to_objects,
+    "archive_resumed_runs": archive.archive_resumed_runs,
     "approx_distinct_pins_per_category": insights.approx_distinct_pins_per_category,
     "approx_follower_quantiles": insights.approx_follower_quantiles,
     "approx_top_pins": insights.approx_top_pins,

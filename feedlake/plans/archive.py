@@ -112,9 +112,9 @@ def batch_followers_all_objects(spark: SparkSession, data_dir: str, bucket: str
 ARCHIVE_RECORD_COLUMNS = ("object_key", "partition", "offset", "element") + S.PIN_FIELDS
 
 
-def number_records(recs: DataFrame) -> DataFrame:
-    """Records numbered 1, 2, 3 by (partition, offset, element), each named consumer<n>.json."""
-    numbered = number_rows(recs, [F.col("partition"), F.col("offset"), F.col("element")], name="_n")
+def number_records(recs: DataFrame, first: int = 1) -> DataFrame:
+    """Records numbered from ``first`` on by (partition, offset, element), each named consumer<n>.json."""
+    numbered = number_rows(recs, [F.col("partition"), F.col("offset"), F.col("element")], name="_n", start=first)
     return numbered.withColumn("object_key", F.format_string("consumer%d.json", F.col("_n"))).drop("_n")
 
 
@@ -130,6 +130,57 @@ def archive_topic_to_objects(spark: SparkSession, data_dir: str, out_dir: str |
     return records
 
 
+LEDGER_SCHEMA = "owner string, first bigint, count bigint"
+
+
+def reserve_numbers(spark: SparkSession, ledger: str, owner: str, count: int) -> int:
+    """First of ``count`` consecutive numbers that nobody else has, from 1 on. The table at ``ledger`` keeps them for ``owner``,
+    who gets the same ones when asking again. Owners must ask one after another."""
+    schema = T.StructType.fromDDL(LEDGER_SCHEMA)
+    held = {r.owner: r for r in keyed_table.read_current(spark, ledger, schema, ["owner"], ["first"]).collect()}
+    if owner in held:
+        if held[owner]["count"] != count:
+            raise ValueError(f"{owner} has {held[owner]['count']} numbers reserved, not {count}")
+        return held[owner]["first"]
+    first = max((r["first"] + r["count"] for r in held.values()), default=1)
+    keyed_table.write_changes(ledger, spark.createDataFrame([(owner, first, count)], schema), ["owner"], ["first"])
+    return first
+
+
+def archive_run(recs: DataFrame, out: str, run: str) -> None:
+    """Write one consumer run's records as objects whose numbers follow those of the runs before.
+
+    The numbers are reserved before anything is written. A run that stopped half-way and is repeated with the same records thus
+    writes the same objects again, and no run overwrites another's.
+    """
+    spark = recs.sparkSession
+    first = reserve_numbers(spark, f"{out}/numbers", run, recs.count())
+    records = write_table(number_records(recs, first), f"{out}/records/run={run}")
+    write_objects(records.select("object_key", indented_json().alias("content")), f"{out}/bucket").write.mode("overwrite").parquet(f"{out}/manifest/run={run}")
+
+
+def committing_run(messages: DataFrame, commits: DataFrame) -> DataFrame:
+    """``messages`` with the ``run_id`` of the first run that committed them, null if none did."""
+    known = commits.where("committed_offset is not null").groupBy("partition")
+    # One row for each partition of the topic.
+    runs = known.agg(F.collect_set(F.struct("run_id", "committed_offset")).alias("_runs"))
+    after = F.filter("_runs", lambda run: run["committed_offset"] > F.col("offset"))
+    return messages.join(F.broadcast(runs), "partition", "left").withColumn("run_id", F.array_min(after["run_id"])).drop("_runs")
+
+
+def archive_resumed_runs(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Archiving consumer across restarts: each run writes the messages it committed, and a last one all others, with object
+    numbers that go on from run to run. Returns where every record was written."""
+    out = out_dir or run_folder(spark, "archive_resumed_runs")
+    commits = read_table(spark, data_dir, "consumer_commits")
+    incoming = committing_run(decode_messages(spark, data_dir), commits)
+    incoming = write_table(incoming, f"{out}/incoming")
+    runs = [r.run_id for r in commits.select("run_id").distinct().orderBy("run_id").collect()]
+    for run in [*runs, None]:
+        archive_run(incoming.where(F.col("run_id").eqNullSafe(run)), out, "open" if run is None else str(run))
+    return spark.read.schema("object_key string, run_id bigint, partition int, offset bigint, element int").parquet(f"{out}/records/*")
+
+
 REFRESH_ORDER = ["uploaded_at", "upload_id"]
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from feedlake import schema as S
 from feedlake.plans.posts_sql import CONFORMED_CTE
 from feedlake.plans.sql_parts import MESSAGE_RECORDS_CTE, clean_select, follower_count_sql, json_record_select, q
+from feedlake.plans.topic_sql import DECODE_MESSAGES
 
 _STATE = """state AS (
   SELECT * FROM archive_uploads
@@ -80,3 +81,12 @@ FROM held GROUP BY record HAVING NOT bool_or(survives)"""
 FEED_END_TO_END = f"""WITH {CONFORMED_CTE}
 SELECT 'consumer' || row_number() OVER (ORDER BY received_at, post_id) || '.json' AS object_key, {clean_select(fields=S.CURATED_COLUMNS)}
 FROM conformed JOIN pin_posts USING (post_id)"""
+
+ARCHIVE_RESUMED_RUNS = f"""WITH records AS ({DECODE_MESSAGES}),
+owned AS (
+  SELECT r."partition", r."offset", r.element, min(c.run_id) AS run_id
+  FROM records r LEFT JOIN consumer_commits c ON c."partition" = r."partition" AND c.committed_offset > r."offset" GROUP BY ALL
+)
+SELECT 'consumer' || row_number() OVER (ORDER BY run_id NULLS LAST, "partition", "offset", element) || '.json' AS object_key,
+  run_id, "partition", "offset", element
+FROM owned"""

@@ -9,7 +9,7 @@ from feedlake.functions.codec import ascii_json, decode_messages
 from feedlake.plans import archive, source_rows
 from feedlake.schema import MESSAGE_SCHEMA, PIN_FIELDS, SOURCE_COLUMNS, SOURCE_SCHEMA
 from feedlake.sources import jdbc
-from feedlake.sources.archive import read_objects, write_objects
+from feedlake.sources.archive import _under, list_objects, read_objects, write_objects
 from feedlake.sources.topic import as_messages, publish
 
 
@@ -39,6 +39,24 @@ def test_glob_reader_skips_other_names(spark, out_dir):
     assert len(read_objects(spark, f"{out_dir}/b").collect()) == 5
 
 
+def test_object_names_are_exact(spark, out_dir):
+    names = ["consumer1.json", "a b#1+%20é.json", "_hidden.json", ".dot.json", "run1/consumer2.json", "run1/_x/y z.json", "_run/.a/consumer3.json", "run 1/deep/_b.json"]
+    objects = spark.createDataFrame([(n, f"body of {n}") for n in names], "object_key string, content string")
+    for key in names:
+        os.makedirs(os.path.dirname(f"{out_dir}/b c/{key}"), exist_ok=True)
+    write_objects(objects, f"{out_dir}/b c").collect()
+    for root in (f"{out_dir}/b c", f"file://{out_dir}/b c/"):
+        assert sorted(map(tuple, read_objects(spark, root, recursive=True).collect())) == sorted((n, f"body of {n}") for n in names)
+        assert sorted(r.object_key for r in list_objects(spark, root).collect()) == sorted(names)
+    assert sorted(r.object_key for r in read_objects(spark, f"{out_dir}/b c").collect()) == sorted(n for n in names if "/" not in n)
+    assert sorted(r.object_key for r in read_objects(spark, f"{out_dir}/b c", "consumer*", recursive=True).collect()) == sorted(n for n in names if "consumer" in n)
+
+
+def test_names_at_the_top_of_a_bucket(spark):
+    paths = spark.createDataFrame([("s3a://archive/run1/consumer2.json",), ("s3a://archive/a%20b%231.json",)], "path string")
+    assert [r[0] for r in paths.select(_under("s3a://archive", F.col("path"))).collect()] == ["run1/consumer2.json", "a b#1.json"]
+
+
 def test_topic_publish_and_replay(spark, sf001, out_dir):
     rows = spark.read.schema(SOURCE_SCHEMA).parquet(f"{sf001}/pin_rows.parquet")
     values = source_rows.publish_rows(rows, f"{out_dir}/topic")
