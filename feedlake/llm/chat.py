@@ -37,7 +37,8 @@ def final_messages(events: DataFrame) -> DataFrame:
 
     An event has ``conv_id``, ``seq`` (its order in the conversation), ``message`` (which message it is about),
     ``role``, ``kind`` and ``text``. Kind ``delta`` adds text, ``edit`` replaces it, and ``regenerate`` starts anew with
-    its text; others are ignored. A null text is empty. A message's place and role are those of its first event.
+    its text; others are ignored. An event that comes twice counts once; different events with the same ``seq`` all count, in order
+    of their text. A null text is empty. A message's place and role are those of its first event.
     Messages are folded one by one, so a long conversation is spread over many tasks.
     """
     message = Window.partitionBy("conv_id", "message")
@@ -45,7 +46,7 @@ def final_messages(events: DataFrame) -> DataFrame:
     void = F.max(F.when(F.col("kind") != "delta", F.col("seq"))).over(message)
     folded = known.withColumns({"place": F.min("seq").over(message), "first_role": F.min_by("role", "seq").over(message), "void": void})
     live = folded.where(F.col("void").isNull() | (F.col("seq") >= F.col("void")))
-    pieces = F.array_sort(F.collect_list(F.struct("seq", F.coalesce("text", F.lit("")).alias("text"))))
+    pieces = F.array_sort(F.collect_set(F.struct("seq", F.coalesce("text", F.lit("")).alias("text"))))
     texts = live.groupBy("conv_id", "message").agg(F.first("place").alias("place"), F.first("first_role").alias("role"), pieces.alias("pieces"))
     return texts.select("conv_id", "place", "role", F.array_join("pieces.text", "").alias("text"))
 

@@ -6,8 +6,8 @@ by the odds of their inclusion, and the first ones are taken until the words rea
 fixed size, and documents keep unequal chances.
 
 The ranking needs no global sort. A histogram of ranks finds the range in which a source's target is reached, and
-only documents in this range, a small part of a source, are sorted. The outcome is one row for each source, so the
-documents themselves are never shuffled.
+only documents in this range, a small part of a source, are sorted. The outcome is one row for each source; unless
+there are very many sources, it is sent to all tasks, and the documents themselves aren't shuffled.
 """
 
 from __future__ import annotations
@@ -15,6 +15,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedlake.session import ensure_checkpoint_dir
+
+#: Most sources whose figures are sent to all tasks. With more of them, documents are shuffled by source.
+FEW_SOURCES = 100_000
+
 #: Ranges into which a source's ranks are divided.
 RANGES = 4096
 
@@ -83,16 +88,22 @@ def mix_sources(
     # Position -1: the range's documents all stay out, which comes nearer to the target than taking the first.
     cut = F.when(F.col("best.off") < F.col("short"), F.col("best.position")).otherwise(F.lit(-1.0))
     best = best.select(F.col("of").alias("cut_of"), "edge", cut.alias("cut"))
-    recipe = key.join(best, F.col("of").eqNullSafe(F.col("cut_of")), "left").select(
-        F.struct("of", "source_size", "target", "whole", "included", "edge", "cut").alias("recipe")
-    )
-
-    position = _position(odds / F.col("recipe.included"))
-    chosen = (_range(position) < F.col("recipe.edge")) | ((_range(position) == F.col("recipe.edge")) & (position <= F.col("recipe.cut")))
-    copies = (F.col("recipe.whole") + F.coalesce(chosen, F.lit(False)).cast("long")).cast("long")
     kept = [c for c in documents.columns if c not in ("source_size", "target", "copies", "taken")]
-    return documents.join(recipe, documents["source"].eqNullSafe(F.col("recipe.of"))).select(
-        *kept, "recipe.source_size", "recipe.target", copies.alias("copies"), (copies * F.col("size")).alias("taken")
+    # A name that no column of the documents has.
+    name = "recipe" + "_" * max(map(len, kept))
+    ensure_checkpoint_dir(documents.sparkSession)
+    recipe = key.join(best, F.col("of").eqNullSafe(F.col("cut_of")), "left").select(
+        F.struct("of", "source_size", "target", "whole", "included", "edge", "cut").alias(name)
+    ).checkpoint()
+    if recipe.count() <= FEW_SOURCES:
+        recipe = F.broadcast(recipe)
+
+    of = lambda figure: F.col(f"{name}.{figure}")
+    position = _position(odds / of("included"))
+    chosen = (_range(position) < of("edge")) | ((_range(position) == of("edge")) & (position <= of("cut")))
+    copies = (of("whole") + F.coalesce(chosen, F.lit(False)).cast("long")).cast("long")
+    return documents.join(recipe, documents["source"].eqNullSafe(of("of"))).select(
+        *kept, of("source_size"), of("target"), copies.alias("copies"), (copies * F.col("size")).alias("taken")
     )
 
 

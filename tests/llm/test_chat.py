@@ -40,6 +40,14 @@ def test_events_fold_into_messages(spark):
     ]
 
 
+def test_repeated_and_tied_events(spark):
+    # Made-up chat events: some come twice, and two different ones have the same number.
+    log = [(1, 1, 1, "user", "delta", "Hel"), (1, 2, 1, "user", "delta", "lo"), (1, 2, 1, "user", "delta", "lo"), (1, 3, 1, "user", "delta", "lo")]
+    log += [(1, 4, 2, "user", "edit", "b")] * 2 + [(1, 5, 2, "user", "delta", "d"), (1, 5, 2, "user", "delta", "c")]
+    found = final_messages(spark.createDataFrame(log, EVENTS).repartition(3)).collect()
+    assert sorted((r.place, r.text) for r in found) == [(1, "Hellolo"), (4, "bcd")]
+
+
 def test_round_trip_and_digests(spark):
     rng = random.Random(2)
     parts = [*CONTROLS, "word ", "\n", "\\", "<", "["]
