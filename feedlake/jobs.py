@@ -75,6 +75,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "related_pins": search.related_pins,
     "tag_association_rules": search.tag_association_rules,
     "repair_bad_messages": topic.repair_bad_messages,
+    "topic_rekey_by_pin": topic.topic_rekey_by_pin,
     "stream_clean_topic": streams.stream_clean_topic,
     "stream_dedupe_messages": streams.stream_dedupe_messages,
     "stream_archive_topic": streams.stream_archive_topic,

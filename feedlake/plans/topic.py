@@ -10,11 +10,12 @@ from feedlake import schema as S
 from feedlake.functions.cleaners import clean_pins
 from feedlake.functions.codec import STRICT_JSON, ascii_json, decode_messages as decode, is_json_object, is_one_json_value, parse_records, value_text
 from feedlake.functions.timeparts import utc_day, utc_hour
+from feedlake.operators.numbering import number_rows
 from feedlake.operators.sequences import running_max_before
 from feedlake.session import run_folder
 from feedlake.sources import keyed_table
 from feedlake.sources.tables import read_table, table_path, write_table
-from feedlake.sources.topic import PIN_TOPIC, as_messages, distinct_messages, publish, replay_topic
+from feedlake.sources.topic import PIN_TOPIC, as_messages, distinct_messages, publish, publish_once, read_published, replay_topic
 
 DECODED_KEEP = ("partition", "offset")
 # Offsets per bucket when a per-partition scan is split into parallel pieces.
@@ -358,3 +359,26 @@ def follower_count_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.where(~F.col("source_followers").eqNullSafe(F.col("topic_followers"))).select(
         "index", "unique_id", "source_followers", "topic_followers"
     )
+
+
+def keyed_messages(messages: DataFrame, partitions: int = 3) -> DataFrame:
+    """The records of ``messages`` as messages keyed by pin: all of a pin in one partition, in order of time, with offsets that
+    count from 0 without gaps. Records without a unique_id are left out."""
+    recs = decode(messages, keep=("partition", "offset", "timestamp")).where("unique_id is not null")
+    target = F.pmod(F.xxhash64("unique_id"), F.lit(partitions)).cast("int")
+    source = [F.col("partition").alias("source_partition"), F.col("offset").alias("source_offset"), "element"]
+    made = recs.select(target.alias("partition"), F.col("unique_id").alias("key"), ascii_json().alias("value"), "timestamp", *source)
+    numbered = number_rows(made, ["partition", "timestamp", "source_partition", "source_offset", "element"], name="number")
+    # One row for each partition of the new topic.
+    first = numbered.groupBy("partition").agg(F.min("number").alias("first"))
+    placed = numbered.join(F.broadcast(first), "partition").withColumn("offset", F.col("number") - F.col("first"))
+    return placed.select("partition", "offset", "key", "value", "timestamp", "source_partition", "source_offset", "element")
+
+
+def topic_rekey_by_pin(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Copy the topic into one keyed by pin, so that consumers get a pin's records together and in order of time. A run that stops
+    half-way and is repeated with the same ``out_dir`` gives readers each message once."""
+    out = out_dir or run_folder(spark, "topic_rekey_by_pin")
+    keyed = keyed_messages(unique_messages(spark, data_dir))
+    publish_once(keyed, out, batch=1)
+    return read_published(spark, out, keyed.schema)

@@ -9,6 +9,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from feedlake.sources.keyed_table import folder, versions
+
+BATCH = "batch-"
 
 # The topic that carries pin records.
 PIN_TOPIC = "pins.raw"
@@ -50,3 +55,17 @@ def publish(messages: DataFrame, target: str | dict[str, str]) -> None:
         messages.write.format("kafka").options(**target).save()
     else:
         messages.write.mode("append").parquet(target)
+
+
+def publish_once(messages: DataFrame, topic_dir: str, batch: int) -> None:
+    """Publish one numbered batch to a topic kept in a folder, so that ``read_published`` gives each message once.
+
+    A batch counts once it is complete. One that stopped half-way is never read, and publishing it again replaces it.
+    """
+    messages.write.mode("overwrite").parquet(folder(topic_dir, BATCH, batch))
+
+
+def read_published(spark: SparkSession, topic_dir: str, schema: T.StructType) -> DataFrame:
+    """The messages of all complete batches of a topic."""
+    complete = [folder(topic_dir, BATCH, batch) for batch in versions(spark, topic_dir, BATCH)]
+    return spark.read.schema(schema).parquet(*complete) if complete else spark.createDataFrame([], schema)

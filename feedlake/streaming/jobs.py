@@ -138,6 +138,17 @@ def stream_validate_posts(spark: SparkSession, data_dir: str, out_dir: str | Non
     return spark.read.parquet(f"{out}/accepted").select(*ACCEPTED_COLUMNS)
 
 
+#: Micro-batches between two snapshots of a stream's table, so that readers never go through more changes than these.
+COMPACT_EVERY = 50
+
+
+def _merge_batch(table: str, rows: DataFrame, key: list[str], order: list[str], batch_id: int) -> None:
+    """Merge a micro-batch into a keyed table; a retried batch replaces its earlier attempt."""
+    keyed_table.write_changes(table, rows, key, order, version=batch_id + 1)
+    if (batch_id + 1) % COMPACT_EVERY == 0:
+        keyed_table.compact(rows.sparkSession, table, rows.schema, key, order)
+
+
 def _run_aggregate(agg: DataFrame, out: str, key: list[str]) -> DataFrame:
     """Run a streaming aggregate into a keyed table and return its current rows. Each micro-batch writes only the rows
     it updated; those of later batches win."""
@@ -145,7 +156,7 @@ def _run_aggregate(agg: DataFrame, out: str, key: list[str]) -> DataFrame:
     stamped = lambda batch, batch_id: batch.withColumn("_batch", F.lit(batch_id).cast("bigint"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.write_changes(table, stamped(batch, batch_id), key, order, version=batch_id + 1)
+        _merge_batch(table, stamped(batch, batch_id), key, order, batch_id)
 
     run_stream(agg.writeStream.outputMode("update").foreachBatch(handle), f"{out}/checkpoint")
     return keyed_table.read_current(agg.sparkSession, table, stamped(agg, 0).schema, key, order).drop("_batch")
@@ -238,7 +249,7 @@ def stream_curated_upsert(spark: SparkSession, data_dir: str, out_dir: str | Non
     table = f"{out}/table"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        keyed_table.write_changes(table, upsert_candidates(batch), ["unique_id"], UPSERT_ORDER, version=batch_id + 1)
+        _merge_batch(table, upsert_candidates(batch), ["unique_id"], UPSERT_ORDER, batch_id)
 
     run_stream(recs.writeStream.foreachBatch(handle), f"{out}/checkpoint")
     current = keyed_table.read_current(spark, table, upsert_candidates(recs).schema, ["unique_id"], UPSERT_ORDER)

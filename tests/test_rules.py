@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from feedlake.functions import cleaners
 from feedlake.functions.rules import apply_rule, flag_series, flag_vectorized, follower_count_series, follower_count_vectorized, parse_follower_text
+from feedlake.plans import source_rows
 
 texts = st.one_of(
     st.none(),
@@ -54,3 +55,11 @@ def test_custom_rule_on_any_column(spark, odd):
     for r in out.collect():
         assert r.upper == (None if r.category is None else r.category.upper())
     assert out.where(F.col("upper").isNull() != F.col("category").isNull()).count() == 0
+
+
+def test_vectorised_cleaners_run_as_custom_rules(spark, sf001, odd):
+    for data in (sf001, odd):
+        cleaned = source_rows.clean_source_rows(spark, data)
+        for column, rule, kind in (("follower_count", follower_count_series, "bigint"), ("downloaded", flag_series, "boolean")):
+            found = source_rows.custom_rule_udf(spark, data, rule, column, kind, vectorized=True).select("index", "value")
+            assert sorted(found.collect()) == sorted(cleaned.select("index", column).collect())

@@ -5,6 +5,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from feedlake.plans import posts, topic
+from feedlake.sources import keyed_table
 from feedlake.streaming import jobs as streams
 from tests.compare import _norm, spark_rows
 
@@ -72,6 +73,14 @@ def test_partition_progress_over_batches(spark, split_feed, tmp_path):
     assert got == {r.partition: (r.m, r.o) for r in exp.collect()}
 
 
+def test_tables_of_streams_are_compacted(spark, split_feed, tmp_path, monkeypatch):
+    plain = _bag(streams.stream_partition_progress(spark, split_feed))
+    monkeypatch.setattr(streams, "COMPACT_EVERY", 2)
+    got = streams.stream_partition_progress(spark, split_feed, out_dir=str(tmp_path), max_files_per_trigger=1)
+    assert _bag(got) == plain
+    assert keyed_table.versions(spark, f"{tmp_path}/table", keyed_table.SNAPSHOT) == [2, 4, 6]
+
+
 def test_archive_stream_restart(spark, split_feed, tmp_path):
     first = streams.stream_archive_topic(spark, split_feed, out_dir=str(tmp_path), max_files_per_trigger=2)
     n = first.count()
