@@ -6,7 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedlake.plans import archive, end_to_end, insights, lifecycle, posts, search, source_rows, topic
+from feedlake.plans import archive, archive_upkeep, end_to_end, insights, lifecycle, posts, search, source_rows, star_schema, topic
 from feedlake.streaming import jobs as streams
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
@@ -28,6 +28,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "conform_posts": posts.conform_posts,
     "api_ingest_posts": posts.api_ingest_posts,
     "number_posts": posts.number_posts,
+    "repair_rejected_posts": posts.repair_rejected_posts,
     "duplicate_post_bursts": posts.duplicate_post_bursts,
     "post_acceptance_by_day": posts.post_acceptance_by_day,
     "source_rows_never_posted": posts.source_rows_never_posted,
@@ -59,6 +60,8 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "batch_followers_all_objects": archive.batch_followers_all_objects,
     "archive_topic_to_objects": archive.archive_topic_to_objects,
     "archive_resumed_runs": archive.archive_resumed_runs,
+    "archive_backfill_from_topic": archive_upkeep.archive_backfill_from_topic,
+    "archive_pack_objects": archive_upkeep.archive_pack_objects,
     "approx_distinct_pins_per_category": insights.approx_distinct_pins_per_category,
     "approx_follower_quantiles": insights.approx_follower_quantiles,
     "approx_top_pins": insights.approx_top_pins,
@@ -71,6 +74,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "pin_lifecycle": lifecycle.pin_lifecycle,
     "post_to_topic_latency": lifecycle.post_to_topic_latency,
     "pin_version_history": lifecycle.pin_version_history,
+    "pin_best_record": lifecycle.pin_best_record,
+    "post_change_audit": lifecycle.post_change_audit,
+    "reporting_star_schema": star_schema.reporting_star_schema,
     "pin_search_index": search.pin_search_index,
     "related_pins": search.related_pins,
     "tag_association_rules": search.tag_association_rules,

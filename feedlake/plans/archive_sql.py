@@ -90,3 +90,16 @@ owned AS (
 SELECT 'consumer' || row_number() OVER (ORDER BY run_id NULLS LAST, "partition", "offset", element) || '.json' AS object_key,
   run_id, "partition", "offset", element
 FROM owned"""
+
+_COMPLETE = " AND ".join(f"{q(f)} IS NOT NULL" for f in S.PIN_FIELDS)
+_RECORD = ", ".join(q(f) for f in S.PIN_FIELDS)
+ARCHIVE_BACKFILL_FROM_TOPIC = f"""WITH {_STATE}, {_PARSED.format(where='')}, {MESSAGE_RECORDS_CTE},
+first AS (
+  SELECT "partition", "offset", element, count(*) OVER same AS records, {_RECORD} FROM recs WHERE {_COMPLETE}
+  WINDOW same AS (PARTITION BY {_RECORD})
+  QUALIFY row_number() OVER (PARTITION BY {_RECORD} ORDER BY "partition", "offset", element) = 1
+)
+SELECT * FROM first WHERE ({_RECORD}) NOT IN (SELECT ({_RECORD}) FROM parsed WHERE {_COMPLETE})"""
+
+# The pack of an object is left out.
+PACKED_OBJECTS = f"WITH {_STATE} SELECT object_key, strlen(body) AS size_bytes, body FROM state"

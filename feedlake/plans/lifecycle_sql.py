@@ -5,7 +5,7 @@ from __future__ import annotations
 from feedlake import schema as S
 from feedlake.plans.archive_sql import IS_OBJECT
 from feedlake.plans.posts_sql import CONFORMED_CTE
-from feedlake.plans.sql_parts import CLEAN_RECORDS_CTE, MESSAGE_RECORDS_CTE, q
+from feedlake.plans.sql_parts import CLEAN_RECORDS_CTE, MESSAGE_RECORDS_CTE, clean_select, json_record_select, q
 
 PIN_LIFECYCLE = f"""WITH {CONFORMED_CTE}, {MESSAGE_RECORDS_CTE},
 seen AS (
@@ -41,3 +41,27 @@ versions AS (
 )
 SELECT unique_id, version, valid_from, lead(valid_from) OVER (PARTITION BY unique_id ORDER BY version) AS valid_to, records, {_CONTENT}
 FROM versions"""
+
+_FIELDS = ", ".join(q(f) for f in S.PIN_FIELDS)
+PIN_BEST_RECORD = f"""WITH {CONFORMED_CTE}, {MESSAGE_RECORDS_CTE},
+objects AS (SELECT uploaded_at, {json_record_select('CAST(body AS JSON)')} FROM archive_uploads WHERE {IS_OBJECT.format(b='body')}),
+records AS (
+  SELECT p.received_at AS seen_at, c.* EXCLUDE (post_id) FROM conformed c JOIN pin_posts p USING (post_id)
+  UNION ALL SELECT "timestamp", {_FIELDS} FROM recs
+  UNION ALL SELECT uploaded_at, {_FIELDS} FROM objects
+),
+cleaned AS (SELECT seen_at, {clean_select()} FROM records)
+SELECT unique_id, max(seen_at) AS seen_at,
+  {', '.join(f'first({q(f)} ORDER BY cleaned.seen_at DESC, {q(f)}) FILTER (WHERE {q(f)} IS NOT NULL) AS {q(f)}' for f in S.PIN_FIELDS if f != "unique_id")}
+FROM cleaned WHERE unique_id IS NOT NULL GROUP BY unique_id"""
+
+POST_CHANGE_AUDIT = f"""WITH {CONFORMED_CTE}, {CLEAN_RECORDS_CTE},
+arrived AS (SELECT c.post_id, p.received_at, {clean_select('c.')} FROM conformed c JOIN pin_posts p USING (post_id)),
+latest AS (
+  SELECT * FROM clean QUALIFY row_number() OVER (PARTITION BY unique_id, "timestamp" ORDER BY "partition" DESC, "offset" DESC, element DESC) = 1
+)
+SELECT a.post_id, a.unique_id, a.received_at, r."timestamp" AS previous_at,
+  CASE WHEN r."timestamp" IS NOT NULL THEN list_filter(
+    [{', '.join(f"CASE WHEN a.{q(f)} IS DISTINCT FROM r.{q(f)} THEN '{f}' END" for f in S.PIN_FIELDS if f != "unique_id")}],
+    lambda f: f IS NOT NULL) END AS changed
+FROM arrived a ASOF LEFT JOIN latest r ON a.unique_id = r.unique_id AND r."timestamp" < a.received_at"""

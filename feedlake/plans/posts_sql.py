@@ -87,3 +87,19 @@ hours AS (SELECT hour FROM p UNION SELECT hour FROM m)
 SELECT h.hour, coalesce(p.posts, 0) AS posts, coalesce(p.accepted, 0) AS accepted, coalesce(m.messages, 0) AS messages,
   coalesce(r.records, 0) AS records
 FROM hours h LEFT JOIN p USING (hour) LEFT JOIN m USING (hour) LEFT JOIN r USING (hour)"""
+
+_SOURCE_VALUE = ", ".join(f"CASE WHEN list_contains(bad, '{f}') THEN s.{q(f)} ELSE r.{q(f)} END AS {q(f)}" for f in S.PIN_FIELDS)
+REPAIR_REJECTED_POSTS = f"""WITH {CHECKED_CTE},
+rejected AS (
+  SELECT post_id, list_filter([{', '.join(f"CASE WHEN {_field_error(f)} IS NOT NULL THEN '{f}' END" for f in S.PIN_FIELDS)}], lambda f: f IS NOT NULL) AS bad,
+    {', '.join(_conformed(f) for f in S.PIN_FIELDS)}
+  FROM checked WHERE reason NOT IN ('empty body', 'not valid JSON', 'not a JSON object', 'repeated key')
+),
+found AS (
+  SELECT post_id, bad AS mended, {_SOURCE_VALUE}
+  FROM rejected r JOIN pin_rows s
+    ON (list_contains(bad, 'index') OR r."index" = s."index") AND (list_contains(bad, 'unique_id') OR r.unique_id = s.unique_id)
+  WHERE NOT (list_contains(bad, 'index') AND list_contains(bad, 'unique_id'))
+  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY s."index") = 1
+)
+SELECT * FROM found WHERE {' AND '.join(f"NOT (list_contains(mended, '{f}') AND {q(f)} IS NULL)" for f in S.PIN_FIELDS)}"""

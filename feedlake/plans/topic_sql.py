@@ -156,3 +156,10 @@ mended AS (
   WHERE {_ANY_NULL}
 )
 SELECT * FROM mended WHERE NOT ({_ANY_NULL})"""
+
+# The keys of pins and categories are left out.
+STAR_SCHEMA_FACTS = f"""WITH {CLEAN_RECORDS_CTE}
+SELECT "partition", "offset", element, {UTC_DAY.format(c='"timestamp"')} AS day, unique_id, category,
+  coalesce(list_sort(list_distinct(list_filter(
+    list_transform(string_split(tag_list, ','), lambda t: regexp_replace(t, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')), lambda t: t <> ''))), []) AS tags, follower_count
+FROM clean"""
