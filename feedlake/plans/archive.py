@@ -81,11 +81,16 @@ def parse_objects(objects: DataFrame, keep: tuple[str, ...] = ("object_key",)) -
     return readable.select(*keep, F.from_json("body", S.PIN_SCHEMA).alias("r")).select(*keep, "r.*")
 
 
-def clean_archive(objects: DataFrame, quarantine_dir: str) -> DataFrame:
-    """Archived objects to curated rows; objects that are not one JSON object go to the quarantine."""
-    objects.where(~is_json_object(F.col("body"))).write.mode("overwrite").parquet(quarantine_dir)
-    recs = clean_pins(parse_objects(objects))
-    return recs.select("object_key", *S.CURATED_COLUMNS)
+def clean_archive(objects: DataFrame, out: str) -> DataFrame:
+    """Archived objects to curated rows; objects that are not one JSON object go to ``out/quarantine``.
+
+    The parsed objects are stored in ``out/parsed``, because opening many small objects again costs more than a copy."""
+    readable = is_json_object(F.col("body"))
+    record = F.from_json(F.when(readable, F.col("body")), S.PIN_SCHEMA)
+    parsed = objects.select("object_key", readable.alias("readable"), F.when(~readable, F.col("body")).alias("body"), record.alias("r"))
+    parsed = write_table(parsed, f"{out}/parsed")
+    parsed.where("not readable").select("object_key", "body").write.mode("overwrite").parquet(f"{out}/quarantine")
+    return clean_pins(parsed.where("readable").select("object_key", "r.*")).select("object_key", *S.CURATED_COLUMNS)
 
 
 def stored_objects(spark: SparkSession, data_dir: str, bucket: str | None, pattern: str = "*") -> DataFrame:
@@ -100,7 +105,7 @@ def batch_clean_archive(spark: SparkSession, data_dir: str, out_dir: str | None
     them as a table. Reads the objects in ``bucket``, for example s3a://archive, or else rebuilds them from the write log."""
     out = out_dir or run_folder(spark, "batch_clean_archive")
     objects = stored_objects(spark, data_dir, bucket, "consumer*.json")
-    curated = clean_archive(objects.where(F.col("object_key").rlike(ARCHIVE_GLOB)), f"{out}/quarantine")
+    curated = clean_archive(objects.where(F.col("object_key").rlike(ARCHIVE_GLOB)), out)
     return write_table(curated, f"{out}/curated")
 
 
@@ -188,20 +193,23 @@ def refresh_archive_table(writes: DataFrame, out: str) -> DataFrame:
     """Clean the objects written on one or more days, merge them into the curated table at ``out`` and log each day.
 
     A day's latest write of an object counts; if it is not one JSON object, the object leaves the table. Days must be
-    given in order over successive calls; repeating the last call leaves the table as it is. Returns the log rows of
+    given in order over successive calls; repeating the last call leaves the table, the log and the quarantine as they are. Returns the log rows of
     these days. ``refreshed_archive_table`` reads the table.
     """
     spark, table = writes.sparkSession, f"{out}/table"
     matching = writes.where(F.col("object_key").rlike(ARCHIVE_GLOB)).withColumn("day", utc_day("uploaded_at"))
     daily = latest_per_key(matching.select("object_key", "day", *REFRESH_ORDER, "body"), ["object_key", "day"], REFRESH_ORDER)
     daily = write_table(daily.withColumn("readable", is_json_object(F.col("body"))), f"{out}/batches/{uuid.uuid4().hex}")
-    daily.where("not readable").write.mode("append").parquet(f"{out}/quarantine")
+    write_daily_partitions(daily.where("not readable"), f"{out}/quarantine")
 
     record = F.from_json(F.when(F.col("readable"), F.col("body")), S.PIN_SCHEMA)
     parsed = daily.select("object_key", *REFRESH_ORDER, "readable", record.alias("r")).select("object_key", *REFRESH_ORDER, "readable", "r.*")
     updates = clean_pins(parsed).select("object_key", *REFRESH_ORDER, "readable", *S.CURATED_COLUMNS)
 
-    before = keyed_table.read_current(spark, table, updates.schema, ["object_key"], REFRESH_ORDER).where("readable")
+    # An earlier attempt at these days may have changed the table already. The log compares with the table before it.
+    first_day = daily.agg(F.min("day")).first()[0]
+    earlier = None if first_day is None else utc_day("uploaded_at") < F.lit(first_day)
+    before = keyed_table.read_current(spark, table, updates.schema, ["object_key"], REFRESH_ORDER, earlier).where("readable")
     rows_before = before.count()
     known = daily.join(before.select("object_key", F.lit(True).alias("stored")), "object_key", "left")
     had = F.coalesce(F.lag("readable").over(Window.partitionBy("object_key").orderBy("day")), F.col("stored"), F.lit(False))

@@ -19,6 +19,7 @@ from feedlake.session import run_folder
 from feedlake.sources import keyed_table
 
 FACT = ("partition", "offset", "element", "day", "follower_count")
+FACTS = "partition int, offset bigint, element int, follower_count bigint, pin_key bigint, category_key bigint, tag_keys array<bigint>, day date"
 MEMBER = ["dimension", "value"]
 MEMBER_SCHEMA = T.StructType(
     [T.StructField("dimension", T.StringType()), T.StructField("value", T.StringType()), T.StructField("key", T.LongType())]
@@ -60,7 +61,8 @@ def load_day(records: DataFrame, out: str, day: dt.date) -> None:
 
 def read_facts(spark: SparkSession, out: str) -> DataFrame:
     """Every fact with its values looked up in the dimensions."""
-    facts = spark.read.parquet(f"{out}/facts")
+    loaded = keyed_table.versions(spark, f"{out}/dimensions")
+    facts = spark.read.schema(FACTS).parquet(f"{out}/facts") if loaded else spark.createDataFrame([], FACTS)
     of = lambda dimension, key: F.struct(F.lit(dimension).alias("dimension"), key.alias("key"))
     found = F.concat(F.array(of("pin", F.col("pin_key")), of("category", F.col("category_key"))), F.transform("tag_keys", lambda k: of("tag", k)))
     refs = facts.select(*FACT, F.explode(found).alias("member")).select(*FACT, "member.*")

@@ -184,8 +184,7 @@ def write_daily_partitions(df: DataFrame, out: str) -> DataFrame:
     """Write ``df`` partitioned by day; a rewrite replaces only the days present in ``df``. Rows are dealt out by day
     first, with a large day split over several tasks, so a day's folder has few files."""
     df.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(out)
-    back = df.sparkSession.read.parquet(out)
-    return back.select(*[F.col(c).cast(df.schema[c].dataType).alias(c) for c in df.columns])
+    return df.sparkSession.read.schema(df.schema).parquet(out).select(*df.columns)
 
 
 def curated_daily_partitions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -34,8 +34,11 @@ def test_archive_table_refreshed_day_by_day_equals_a_full_clean(spark, sf001, ou
     expected = bag(archive.batch_clean_archive(spark, sf001))
     assert bag(table) == expected
     assert runs.orderBy(F.desc("day")).first().total == len(expected)
-    archive.refresh_archive_table(log.where(spans[-1]).drop("day"), out_dir)
-    assert bag(archive.refreshed_archive_table(spark, out_dir)) == expected
+    written = lambda: (bag(spark.read.parquet(f"{out_dir}/runs")), bag(archive.refreshed_archive_table(spark, out_dir)), len(bag(spark.read.schema("day date").parquet(f"{out_dir}/quarantine"))))
+    first = written()
+    last = next(span for span in reversed(spans) if log.where(span).count())
+    archive.refresh_archive_table(log.where(last).drop("day"), out_dir)
+    assert written() == first and first[1] == expected
 
 
 def test_recovered_records_are_no_longer_lost(spark, sf001, out_dir):

@@ -36,3 +36,7 @@ def test_keys_stay_when_days_are_loaded_again(spark, out_dir):
 
 def test_facts_match_sql(spark, sf001):
     assert diff(reporting_star_schema(spark, sf001).drop("pin_key", "category_key"), sf001, STAR_SCHEMA_FACTS) is None
+
+
+def test_nothing_loaded(spark, out_dir):
+    assert read_facts(spark, out_dir).count() == 0
