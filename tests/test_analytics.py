@@ -83,6 +83,15 @@ def test_similar_pairs_against_brute_force(spark):
     assert all(abs(got[p] - expected[p]) < 1e-12 for p in got)
 
 
+def test_similar_pairs_broadcast_no_texts(spark):
+    # Rows of one text each compress well, so the table seems small enough to broadcast.
+    rows = spark.range(100).select("id", F.transform(F.sequence(F.lit(0), F.lit(50)), lambda n: F.concat(F.lit("word "), n + F.col("id") % 50)).alias("s"))
+    pairs = similar_pairs(rows, "id", "s", 0.8)
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+    assert {(r.id_a, r.id_b) for r in pairs.where("similarity = 1").collect()} == {(n, n + 50) for n in range(50)}
+
+
 def test_near_duplicate_pins_recall(spark, sf001):
     _, rows = duck_rows(sf001, f"WITH {sql_parts.CLEANED_ROWS_CTE} SELECT \"index\", description FROM cleaned WHERE description IS NOT NULL")
     sets = {}
