@@ -52,6 +52,14 @@ def test_object_names_are_exact(spark, out_dir):
     assert sorted(r.object_key for r in read_objects(spark, f"{out_dir}/b c", "consumer*", recursive=True).collect()) == sorted(n for n in names if "consumer" in n)
 
 
+def test_a_bucket_is_listed_as_one_folder(spark, out_dir):
+    objects = spark.range(40).select(F.format_string("consumer%d.json", "id").alias("object_key"), F.lit("{}").alias("content"))
+    assert write_objects(objects, f"{out_dir}/b").count() == 40
+    found = read_objects(spark, f"{out_dir}/b", "consumer*.json")
+    assert found.count() == 40
+    assert "InMemoryFileIndex(1 paths)" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_names_at_the_top_of_a_bucket(spark):
     paths = spark.createDataFrame([("s3a://archive/run1/consumer2.json",), ("s3a://archive/a%20b%231.json",)], "path string")
     assert [r[0] for r in paths.select(_under("s3a://archive", F.col("path"))).collect()] == ["run1/consumer2.json", "a b#1.json"]
