@@ -7,6 +7,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from feedlake.operators import order_statistics
+from feedlake.operators.hot_keys import join_per_key
 from feedlake.operators.numbering import number_rows
 from feedlake.operators.order_statistics import even_limits, key_at
 from feedlake.plans.source_rows import draw_position, popular_draws, posting_draws, row_at
@@ -84,6 +85,14 @@ def test_popular_rows_are_drawn_more_often(spark):
     assert popular_draws(rows, reads.limit(0)).count() == 0
 
 
+def test_only_rows_of_frequent_keys_are_repeated(spark):
+    rows = spark.range(500).select("id", F.lit(0).cast("long").alias("k"))
+    per_key = spark.range(10).select(F.col("id").alias("k"), (F.col("id") * 2).alias("v"))
+    # A right join shows each copy of a row that nothing refers to.
+    joined = join_per_key(rows, per_key, ["k"], by=["id"], how="right", frequent=spark.createDataFrame([(0,), (0,)], "k long"))
+    assert Counter((r.k, r.v) for r in joined.collect()) == {(0, 0): 500} | {(k, 2 * k): 1 for k in range(1, 10)}
+
+
 def test_draw_positions_match_the_hash_rule(spark, sf001):
     rows = spark.read.schema(SOURCE_SCHEMA).parquet(f"{sf001}/pin_rows.parquet")
     got = {r.draw: r.position for r in posting_draws(rows, seed=100, draws=2_000, positions=11_001).collect()}
