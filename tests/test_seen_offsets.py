@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from feedlake.schema import MESSAGE_SCHEMA
@@ -49,10 +50,11 @@ def test_state_grows_with_gaps_only(spark, tmp_path):
     assert found.where(F.unix_seconds("timestamp") != F.lit(1_762_063_200) + F.col("offset")).isEmpty()
 
 
-def test_state_entries_stand_for_few_offsets(spark, tmp_path):
+@pytest.mark.parametrize("job", [streams.stream_dedupe_messages, streams.stream_reject_quarantine])
+def test_state_entries_stand_for_few_offsets(spark, tmp_path, job):
     """A Python worker keeps messages until it is done with their entry."""
     data, out = str(tmp_path / "data"), str(tmp_path / "out")
     write_messages(spark, data, range(0, 200_000, 500))
-    assert streams.stream_dedupe_messages(spark, data, out).count() == 2 * 400
+    assert job(spark, data, out).count() == 2 * 400  # no text is a record, so all are bad messages too
     state = spark.read.format("statestore").load(f"{out}/checkpoint").select("value.groupState.*").collect()
     assert len(state) == 2 * 4 and all(max(r.ends) - min(r.starts) <= 50_000 for r in state)
