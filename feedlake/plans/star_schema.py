@@ -37,7 +37,9 @@ def references(records: DataFrame) -> DataFrame:
     of = lambda dimension, value: F.struct(F.lit(dimension).alias("dimension"), value.alias("value"))
     tags = F.transform(F.coalesce(distinct_tags(F.col("tag_list")), F.array().cast("array<string>")), lambda tag: of("tag", tag))
     found = F.concat(F.array(of("pin", F.col("unique_id")), of("category", F.col("category"))), tags)
-    return records.select(*FACT, F.explode(found).alias("member")).select(*FACT, "member.*")
+    # A day's records often lie in one block of a file, which a single task reads. Others help to split their tags.
+    dealt = records.repartition("partition", "offset", "element")
+    return dealt.select(*FACT, F.explode(found).alias("member")).select(*FACT, "member.*")
 
 
 def load_day(records: DataFrame, out: str, day: dt.date) -> None:

@@ -2,7 +2,9 @@
 
 import datetime as dt
 
-from feedlake.plans.star_schema import load_day, members, read_facts, reporting_star_schema
+from pyspark.sql import functions as F
+
+from feedlake.plans.star_schema import load_day, members, read_facts, references, reporting_star_schema
 from feedlake.plans.topic_sql import STAR_SCHEMA_FACTS
 from tests.compare import diff
 
@@ -40,3 +42,15 @@ def test_facts_match_sql(spark, sf001):
 
 def test_nothing_loaded(spark, out_dir):
     assert read_facts(spark, out_dir).count() == 0
+
+
+def test_many_tasks_split_the_records_of_one_file(spark, out_dir):
+    row = [F.lit(0).alias("partition"), F.col("id").alias("offset"), F.lit(0).alias("element"), F.lit(FIRST).alias("day"), F.lit(1).alias("follower_count")]
+    spark.range(1000).coalesce(1).select(*row, F.lit("a").alias("unique_id"), F.lit("art").alias("category"), F.lit("x,y").alias("tag_list")).write.parquet(f"{out_dir}/records")
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"  # Spark gives so few rows to one task
+    spark.conf.set(merging, "false")
+    try:
+        found = references(spark.read.parquet(f"{out_dir}/records")).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset(merging)
+    assert len(found) > 1 and sum(r["count"] for r in found) == 4 * 1000
