@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from feedlake.schema import MESSAGE_SCHEMA
+from feedlake.schema import MESSAGE_SCHEMA, PIN_SCHEMA
 from feedlake.streaming import jobs as streams
 from feedlake.streaming.seen_offsets import add_offsets
 
@@ -58,3 +58,18 @@ def test_state_entries_stand_for_few_offsets(spark, tmp_path, job):
     assert job(spark, data, out).count() == 2 * 400  # no text is a record, so all are bad messages too
     state = spark.read.format("statestore").load(f"{out}/checkpoint").select("value.groupState.*").collect()
     assert len(state) == 2 * 4 and all(max(r.ends) - min(r.starts) <= 50_000 for r in state)
+
+
+def test_only_bad_messages_are_told_apart_in_the_quarantine(spark, tmp_path):
+    """Good messages never reach a Python worker. The bad ones, made up for the test, are no valid UTF-8."""
+    data, out = str(tmp_path / "data"), str(tmp_path / "out")
+    good = F.to_json(F.struct(*[F.lit("1").cast(f.dataType).alias(f.name) for f in PIN_SCHEMA]))
+    value = F.when(F.col("offset") % 10 == 0, F.unhex(F.lit("7BFF"))).otherwise(good.cast("binary"))
+    write_messages(spark, str(tmp_path / "plain"), range(200))
+    plain = spark.read.parquet(f"{tmp_path}/plain/pin_messages.parquet")
+    for _ in range(2):  # the second batch repeats the first
+        plain.withColumn("value", value).write.mode("append").parquet(f"{data}/pin_messages.parquet")
+        found = streams.stream_reject_quarantine(spark, data, out)
+        assert found.where("hex(value) = '7BFF' and records = 0").count() == found.count() == 2 * 20
+    state = spark.read.format("statestore").load(f"{out}/checkpoint").select("value.groupState.*").collect()
+    assert sum(end - start for r in state for start, end in zip(r.starts, r.ends)) == 2 * 20
